@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from hireflow.functions.text import _WS
 
@@ -25,13 +26,13 @@ JOB_LINK_KEYWORDS = ["job", "jobs", "recruit", "career", "position", "posting",
 MAX_LINKS = 30
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def unescape_entities(s: pd.Series) -> pd.Series:
     """Decode named and numeric character references."""
     return s.map(lambda x: html.unescape(x) if isinstance(x, str) and "&" in x else x)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def resolve_links(hrefs: pd.Series, base: pd.Series) -> pd.Series:
     """Resolve each href against the page URL, as a browser does."""
     out = []

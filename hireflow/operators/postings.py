@@ -306,3 +306,60 @@ def stamp_catalog(norm: DataFrame, as_of) -> DataFrame:
 
 def company_id_text(name: Column) -> Column:
     return md5_uuid(F.concat(F.lit("company::"), none_text(clean(name))))
+
+
+# Python's str.strip() white space, as an RE2 class for the SQL checks below.
+_SQL_WS = r"[\t\n\x0B\f\r \x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_clean(expr: str) -> str:
+    s = f"regexp_replace({expr}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+    return f"NULLIF({s}, '')"
+
+
+def _sql_uuid(text: str) -> str:
+    h = f"md5({text})"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+            f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12))")
+
+
+_SQL_KEY = f"COALESCE({_sql_clean('position.title')}, 'None') || COALESCE({_sql_clean('company.name')}, 'None')"
+
+ASSIGN_STABLE_IDS_SQL = f"""
+SELECT source_file, line_no, {_sql_uuid("'dummy::' || " + _SQL_KEY)} AS stable_id FROM raw_postings
+"""
+
+
+def _sql_placeholder(col: str, prefix: str) -> str:
+    return (f"COALESCE({col} IS NULL OR {col} = '' OR starts_with({col}, '{prefix}') OR starts_with({col}, 'UUID') "
+            f"OR starts_with({col}, 'xxx') OR NOT contains({col}, '-'), true)")
+
+
+REPAIR_PLACEHOLDER_IDS_SQL = f"""
+SELECT source_file, line_no,
+       CASE WHEN {_sql_placeholder('job_id', 'job_')} THEN {_sql_uuid("'dummy::' || " + _SQL_KEY)} ELSE job_id END AS job_id,
+       CASE WHEN {_sql_placeholder('company.id', 'company_')}
+            THEN {_sql_uuid("'company::' || COALESCE(" + _sql_clean('company.name') + ", 'None')")}
+            ELSE company.id END AS company_id,
+       {_sql_placeholder('job_id', 'job_')} AS job_repaired,
+       {_sql_placeholder('company.id', 'company_')} AS company_repaired
+FROM raw_postings
+"""
+
+
+def _sql_join(*parts: str) -> str:
+    inner = ", ".join(f"NULLIF({p}, '')" for p in parts)
+    s = f"concat_ws(' ', {inner})"
+    return f"regexp_replace({s}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+COMPOSE_SEARCH_TEXT_SQL = f"""
+SELECT id,
+       {_sql_join('title', 'job_type', 'occupation', 'career_type', 'location', 'description', 'requirements',
+                  'preferred')} AS index_text,
+       {_sql_join('title', 'job_type', 'occupation', 'career_type', 'location', 'description', 'requirements')}
+         AS similar_text,
+       {_sql_join('title', 'job_type', 'occupation', 'career_type', 'education', 'location',
+                  'substr(description, 1, 300)', 'substr(requirements, 1, 200)')} AS offline_text
+FROM job_catalog
+"""

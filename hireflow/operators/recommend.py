@@ -323,3 +323,25 @@ def ai_recommendations(documents: DataFrame, catalog: DataFrame, vectors: DataFr
             .select("user_id", F.col("rank").cast("int").alias("rank"), "job_id", "match_score", "reason",
                     *DETAIL_COLUMNS)
             .orderBy("user_id", "rank"))
+
+
+HYDRATE_SHOWN_RECOMMENDATIONS_SQL = """
+WITH e AS (
+  SELECT event_id, UNNEST(recommended_jobs) AS e, generate_subscripts(recommended_jobs, 1) AS pos
+  FROM session_logs WHERE event_type = 'recommendation_shown' AND event_id IS NOT NULL)
+SELECT event_id, CAST(pos AS INTEGER) AS pos, e.rank AS rank, e.job_id AS job_id, e.match_score AS match_score,
+       c.title, c.company, c.location
+FROM e JOIN job_catalog c ON c.id = e.job_id
+"""
+
+RULE_RECOMMENDATIONS_SQL = """
+WITH m AS (
+  SELECT s.user_id, c.id, c.created_at
+  FROM surveys s JOIN job_catalog c ON
+    (COALESCE(s.job_type, '') = '' AND COALESCE(s.region, '') = '' AND COALESCE(s.career_type, '') = '')
+    OR (COALESCE(s.job_type, '') <> '' AND lower(c.job_type) LIKE '%' || lower(s.job_type) || '%')
+    OR (COALESCE(s.region, '') <> '' AND lower(c.location) LIKE '%' || lower(s.region) || '%')
+    OR (COALESCE(s.career_type, '') <> '' AND lower(c.career_type) LIKE '%' || lower(s.career_type) || '%')),
+r AS (SELECT user_id, id, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id) AS rn FROM m)
+SELECT user_id, CAST(rn AS INTEGER) AS rank, id AS job_id FROM r WHERE rn <= 10 ORDER BY user_id, rank
+"""
