@@ -8,12 +8,13 @@ from pyspark.sql.window import Window
 
 from hireflow.functions.numeric import ratio_pct_half_up, _half_up_quotient
 
-MID = F.col("position.job_category.mid")
+def _mid():
+    return F.col("position.job_category.mid")
 
 
 def postings_by_category(postings: DataFrame) -> DataFrame:
     """Postings per mid category (raw text, NULL its own group), largest first."""
-    return (postings.groupBy(MID.alias("category")).agg(F.count(F.lit(1)).alias("postings"))
+    return (postings.groupBy(_mid().alias("category")).agg(F.count(F.lit(1)).alias("postings"))
             .orderBy(F.col("postings").desc(), F.col("category").asc_nulls_last()))
 
 
@@ -46,7 +47,7 @@ def salary_by_category(postings: DataFrame) -> DataFrame:
     lo = F.col("work_condition.salary.min")
     hi = F.col("work_condition.salary.max")
     agg = (postings.filter(lo.isNotNull() & hi.isNotNull() & (lo > 0) & (hi > 0))
-           .groupBy(MID.alias("category"))
+           .groupBy(_mid().alias("category"))
            .agg(F.count(F.lit(1)).alias("postings"), F.sum(lo).alias("s_min"),
                 F.sum(hi).alias("s_max"), F.sum(lo + hi).alias("s_sum")))
     n = F.col("postings")
@@ -113,7 +114,7 @@ def daily_postings(postings: DataFrame) -> DataFrame:
     """Postings per posting day (first 10 characters of posted_at) and mid category."""
     posted = F.col("dates.posted_at")
     return (postings.filter(posted.isNotNull())
-            .groupBy(F.substring(posted, 1, 10).alias("day"), MID.alias("category"))
+            .groupBy(F.substring(posted, 1, 10).alias("day"), _mid().alias("category"))
             .agg(F.count(F.lit(1)).alias("postings"))
             .orderBy("day", F.col("postings").desc(), F.col("category").asc_nulls_last()))
 

@@ -264,3 +264,49 @@ def bm25_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     if max_k <= 0:
         return req.sparkSession.createDataFrame([], "request_id BIGINT, rank INT, job_id STRING, score DOUBLE")
     return bm25(req, catalog_docs(catalog), F.col("k"), max_k).orderBy("request_id", "rank")
+
+
+def _sql_contains(col: str, param: str) -> str:
+    return f"(COALESCE({param}, '') = '' OR COALESCE(lower({col}) LIKE '%' || lower({param}) || '%', false))"
+
+
+CATALOG_SEARCH_SQL = f"""
+WITH r AS (SELECT request_id, keyword, location, job_type, career_type, education,
+                  COALESCE(page, 1) AS page, COALESCE(size, 20) AS size
+           FROM search_requests WHERE kind = 'catalog'),
+v AS (SELECT * FROM r WHERE page >= 1 AND size BETWEEN 1 AND 100),
+m AS (SELECT v.request_id, c.id, c.title, c.company, c.created_at
+      FROM v JOIN job_catalog c ON
+        (COALESCE(v.keyword, '') = '' OR COALESCE(lower(c.title) LIKE '%' || lower(v.keyword) || '%', false)
+         OR COALESCE(lower(c.company) LIKE '%' || lower(v.keyword) || '%', false)
+         OR COALESCE(lower(c.description) LIKE '%' || lower(v.keyword) || '%', false))
+        AND {_sql_contains('c.location', 'v.location')} AND {_sql_contains('c.job_type', 'v.job_type')}
+        AND {_sql_contains('c.career_type', 'v.career_type')} AND {_sql_contains('c.education', 'v.education')}),
+k AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY created_at DESC, id) AS rn,
+             COUNT(*) OVER (PARTITION BY request_id) AS total FROM m)
+SELECT k.request_id, CAST(rn AS INTEGER) AS rank, id AS job_id, total, title, company, created_at
+FROM k JOIN v USING (request_id) WHERE rn > (page - 1) * size AND rn <= page * size
+ORDER BY request_id, rank
+"""
+
+_TOK = "regexp_extract_all(lower(COALESCE({}, '')), '[\\p{{L}}\\p{{N}}]+')"
+
+KEYWORD_SEARCH_SQL = f"""
+WITH r AS (SELECT request_id, keyword, location, job_type, career_type, COALESCE(page, 1) AS page,
+                  COALESCE(size, 20) AS size
+           FROM search_requests WHERE kind = 'keyword' AND COALESCE(page, 1) >= 1),
+m AS (SELECT r.request_id, c.id, c.created_at FROM r JOIN job_catalog c ON
+        (COALESCE(r.keyword, '') = ''
+         OR len(list_intersect({_TOK.format('r.keyword')},
+                               list_concat({_TOK.format('c.title')}, {_TOK.format('c.description')},
+                                           {_TOK.format('c.requirements')}))) > 0
+         OR r.keyword = c.company)
+        AND (COALESCE(r.location, '') = '' OR c.location = r.location)
+        AND (COALESCE(r.job_type, '') = '' OR c.job_type = r.job_type)
+        AND (COALESCE(r.career_type, '') = '' OR c.career_type = r.career_type)),
+k AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY created_at DESC, id) AS rn,
+             COUNT(*) OVER (PARTITION BY request_id) AS total FROM m)
+SELECT k.request_id, CAST(rn AS INTEGER) AS rank, id AS job_id, total
+FROM k JOIN r USING (request_id) WHERE rn > (page - 1) * size AND rn <= page * size
+ORDER BY request_id, rank
+"""
