@@ -25,10 +25,17 @@ KEYWORD_FIELDS = ["company", "location", "job_type", "occupation", "career_type"
 _ESCAPE = "\u0001"
 
 
-def ilike_contains(col: Column, param: Column) -> Column:
-    """Case-insensitive containment of a user pattern ('%' any run, '_' any one character)."""
-    pattern = F.concat(F.lit("%"), F.lower(param), F.lit("%"))
-    return F.like(F.lower(col), pattern, F.lit(_ESCAPE))
+def ilike_contains(col: Column, param: Column, lowered: bool = False) -> Column:
+    """Case-insensitive containment of a user pattern ('%' any run, '_' any one character).
+
+    Parameters without a wildcard use a plain substring test; only the rare
+    parameter holding '%' or '_' pays for pattern matching.  With
+    ``lowered`` both sides are already lower-cased.
+    """
+    c = col if lowered else F.lower(col)
+    p = param if lowered else F.lower(param)
+    pattern = F.concat(F.lit("%"), p, F.lit("%"))
+    return F.when(p.rlike("[%_]"), F.like(c, pattern, F.lit(_ESCAPE))).otherwise(F.contains(c, p))
 
 
 def _max_position(df: DataFrame, expr: Column) -> int:
@@ -61,17 +68,20 @@ def catalog_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:
            .select("request_id", "keyword", "location", "job_type", "career_type", "education",
                    F.coalesce("page", F.lit(1)).alias("page"), F.coalesce("size", F.lit(20)).alias("size")))
     req = req.filter((F.col("page") >= 1) & (F.col("size") >= 1) & (F.col("size") <= 100))
-    cat = catalog.select(F.col("id").alias("job_id"), F.col("title").alias("c_title"),
-                         F.col("company").alias("c_company"), F.col("description").alias("c_desc"),
-                         F.col("location").alias("c_location"), F.col("job_type").alias("c_job_type"),
-                         F.col("career_type").alias("c_career_type"), F.col("education").alias("c_education"),
+    low = F.lower
+    cat = catalog.select(F.col("id").alias("job_id"), low("title").alias("c_title"),
+                         low("company").alias("c_company"), low("description").alias("c_desc"),
+                         low("location").alias("c_location"), low("job_type").alias("c_job_type"),
+                         low("career_type").alias("c_career_type"), low("education").alias("c_education"),
                          F.col("created_at").alias("c_created_at"))
+    params = ["keyword", "location", "job_type", "career_type", "education"]
+    req = req.select("request_id", "page", "size", *[F.lower(p).alias(p) for p in params])
 
     def cond(param: str, *cols: str) -> Column:
         p = F.col(param)
         hit = None
         for c in cols:
-            m = F.coalesce(ilike_contains(F.col(c), p), F.lit(False))
+            m = F.coalesce(ilike_contains(F.col(c), p, lowered=True), F.lit(False))
             hit = m if hit is None else hit | m
         return p.isNull() | (p == "") | hit
 
