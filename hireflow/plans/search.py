@@ -65,3 +65,17 @@ def fallback_search(spark: SparkSession, root: str) -> DataFrame:
         kw = search.bm25(rest, search.catalog_docs(catalog), F.col("k"), max_k).withColumn("mode", F.lit("keyword"))
         out = vec.unionByName(kw)
     return out.select("request_id", "mode", "rank", "job_id", "score").orderBy("request_id", "rank")
+
+
+def embed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each posting's offline text and store the vector on the posting by id."""
+    from hireflow.operators import embed, postings
+    catalog = table(spark, root, "job_catalog")
+    texts = postings.compose_search_text(catalog).select(F.col("id").alias("owner_id"),
+                                                         F.col("offline_text").alias("text"))
+    fresh = embed.hashing_encode(texts)
+    target = out_path(spark, "tables", "text_vectors")
+    previous = read_versioned(spark, target)
+    base = previous if previous is not None else table(spark, root, "text_vectors")
+    write_versioned(embed.store_vectors(base, fresh), target)
+    return fresh
