@@ -30,6 +30,10 @@ from hireflow.functions.numeric import round_half_up
 DIM = 64
 DEFAULT_MODEL = "enc-mini-64"
 BLOCK_ROWS = 4096
+# Scores are rounded to this many decimals before ranking, so vectors with the
+# same direction tie exactly and the tie is settled by id, whatever the
+# floating-point evaluation order.
+SCORE_DECIMALS = 12
 
 _CAND_SCHEMA = "qid STRING, iid STRING, score DOUBLE"
 
@@ -56,7 +60,7 @@ def _topk_block(k: int, exclude_self: bool):
         im = np.vstack(it["vec"].to_numpy()).astype(np.float64)
         qn = np.linalg.norm(qm, axis=1)
         inn = np.linalg.norm(im, axis=1)
-        scores = (qm @ im.T) / np.outer(qn, inn)
+        scores = np.round((qm @ im.T) / np.outer(qn, inn), SCORE_DECIMALS)
         qids = q["qid"].to_numpy()
         iids = it["iid"].to_numpy()
         if exclude_self:
@@ -115,7 +119,8 @@ def cosine_topk_bruteforce(queries: pd.DataFrame, items: pd.DataFrame, k: int,
             if exclude_self and ir["iid"] == qr["qid"]:
                 continue
             iv = np.asarray(ir["vec"], dtype=np.float64)
-            scored.append((-(qv @ iv) / (np.linalg.norm(qv) * np.linalg.norm(iv)), ir["iid"]))
+            cos = (qv @ iv) / (np.linalg.norm(qv) * np.linalg.norm(iv))
+            scored.append((-round(float(cos), SCORE_DECIMALS), ir["iid"]))
         scored.sort()
         for r, (s, iid) in enumerate(scored[:k], 1):
             rows.append((qr["qid"], iid, -s, r))
@@ -169,7 +174,8 @@ def cosine_topk_approx(queries: DataFrame, items: DataFrame, k: int, *, tables:
         pairs = pairs.filter(F.col("qid") != F.col("iid"))
     qv = queries.select(F.col("qid").cast("string").alias("qid"), F.col("vec").alias("qv"))
     iv = items.select(F.col("iid").cast("string").alias("iid"), F.col("vec").alias("iv"))
-    scored = pairs.join(qv, "qid").join(iv, "iid").select("qid", "iid", cosine(F.col("qv"), F.col("iv")).alias("score"))
+    scored = pairs.join(qv, "qid").join(iv, "iid").select(
+        "qid", "iid", F.round(cosine(F.col("qv"), F.col("iv")), SCORE_DECIMALS).alias("score"))
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
