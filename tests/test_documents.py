@@ -147,10 +147,10 @@ def test_visible_text(spark):
 
 
 def test_job_links(spark):
-    html = ('<a href="/jobs/1">a</a><a href=\'https://careers.ex.com/Position/2?x=1&amp;y=2\'>b</a>'
+    html = ('<a href="/jobs/1">a</a><a href=\'https://www.ex.com/Position/2?x=1&amp;y=2\'>b</a>'
             '<a href="https://other.com/jobs/3">c</a><a href="/jobs/1">dup</a><a href="/about">no</a>'
-            '<a href="mailto:jobs@ex.com">m</a><a href="https://careers.ex.com/list">self</a>')
-    df = spark.createDataFrame([(1, "https://careers.ex.com/list", html)], "page_id BIGINT, url STRING, html STRING")
+            '<a href="mailto:jobs@ex.com">m</a><a href="https://www.ex.com/list">self</a>')
+    df = spark.createDataFrame([(1, "https://www.ex.com/list", html)], "page_id BIGINT, url STRING, html STRING")
     out = [(r["pos"], r["link"]) for r in pages.page_job_links(df).orderBy("pos").collect()]
-    assert out == [(1, "https://careers.ex.com/jobs/1"), (2, "https://careers.ex.com/Position/2?x=1&y=2")]
+    assert out == [(1, "https://www.ex.com/jobs/1"), (2, "https://www.ex.com/Position/2?x=1&y=2")]
     assert F is not None
