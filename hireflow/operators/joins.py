@@ -28,3 +28,49 @@ def theta_join(small: DataFrame, big: DataFrame, cond: Column, how: str = "inner
     s = small.withColumn("_blk", F.pmod(F.xxhash64(*small.columns), F.lit(blocks)))
     b = big.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return b.join(s, (b["_blk"] == s["_blk"]) & cond, how).drop("_blk")
+
+
+# Fractions of the newest rows searched first by ``newest_matches``.
+TIER_FRACTIONS = [0.01, 0.1]
+
+
+def newest_matches(small: DataFrame, key: str, big: DataFrame, cond: Column, k: int,
+                   time_col: str = "created_at", id_col: str = "id",
+                   fractions: list[float] | None = None) -> DataFrame:
+    """The k newest rows of ``big`` matching ``cond`` per ``key`` of ``small``: (key, rank, id).
+
+    Matching is a theta join, but it is tried on the newest slice of ``big``
+    first: a key that finds k matches among rows at or after a time
+    threshold already has its exact answer (every row outside the slice is
+    older), so only the keys still short of k move on to the next, larger
+    slice.  The thresholds are approximate quantiles of ``time_col``; the
+    last slice is the whole table, so the result is exact for every key.
+    """
+    from hireflow.sources.sinks import materialize
+    from pyspark.sql.window import Window
+
+    fr = fractions or TIER_FRACTIONS
+    micros = F.unix_micros(F.col(time_col).cast("timestamp")).cast("double")
+    probs = [1.0 - f for f in fr]
+    qs = big.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001)
+    thresholds = sorted({q for q in qs if q is not None}, reverse=True)
+    w = Window.partitionBy(key).orderBy(F.col(time_col).desc(), F.col(id_col).asc())
+    remaining = small
+    parts = []
+    for thr in thresholds + [None]:
+        tier = big if thr is None else big.filter(micros >= F.lit(thr))
+        matched = theta_join(remaining, tier, cond).select(key, id_col, time_col)
+        top = materialize(matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                          .select(key, "rank", id_col))
+        if thr is None:
+            parts.append(top)
+            break
+        done = top.filter(F.col("rank") == k).select(key)
+        parts.append(top.join(done, key, "left_semi"))
+        remaining = materialize(remaining.join(done, key, "left_anti"))
+        if remaining.isEmpty():
+            break
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

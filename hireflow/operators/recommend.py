@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from hireflow.functions import variant as V
 from hireflow.functions.ids import md5_uuid
 from hireflow.functions.numeric import round_half_up
-from hireflow.operators.joins import theta_join
+from hireflow.operators.joins import newest_matches, theta_join
 from hireflow.operators.search import _max_position, ilike_contains
 from hireflow.operators.vectors import (DEFAULT_MODEL, cosine_topk, cosine_topk_approx, score6,
                                         usable_vectors)
@@ -180,11 +180,9 @@ def rule_recommendations(surveys: DataFrame, catalog: DataFrame, k: int = 10) ->
            | F.coalesce(present("p_region") & ilike_contains(F.col("location"), F.col("p_region")), F.lit(False))
            | F.coalesce(present("p_career_type") & ilike_contains(F.col("career_type"), F.col("p_career_type")),
                         F.lit(False)))
-    matched = theta_join(profiles, cat, ~any_criteria | hit)
     pkey = F.concat_ws("\u0001", *[F.coalesce(F.col(f"p_{c}"), F.lit("\u0000")) for c in PROFILE_COLUMNS])
-    w = Window.partitionBy("pkey").orderBy(F.col("created_at").desc(), F.col("id").asc())
-    top = (matched.withColumn("pkey", pkey).withColumn("rank", F.row_number().over(w))
-           .filter(F.col("rank") <= k).select("pkey", "rank", F.col("id").alias("job_id")))
+    top = newest_matches(profiles.withColumn("pkey", pkey), "pkey", cat, ~any_criteria | hit, k) \
+        .select("pkey", "rank", F.col("id").alias("job_id"))
     ukey = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in PROFILE_COLUMNS])
     users = surveys.select("user_id", ukey.alias("pkey"))
     return (users.join(top, "pkey").select("user_id", F.col("rank").cast("int").alias("rank"), "job_id")
