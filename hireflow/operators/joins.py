@@ -21,6 +21,8 @@ def theta_join(small: DataFrame, big: DataFrame, cond: Column, how: str = "inner
     is split into blocks and the large side is replicated once per block, so
     each task still holds only one block of the small side in memory.
     """
+    from hireflow.sources.tables import spread
+    big = spread(big)
     n = small.count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(small), cond, how)

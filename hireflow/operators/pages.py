@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from hireflow.functions.text import _WS
+from hireflow.sources.tables import spread
 
 HIDDEN_ELEMENTS = ["script", "style", "nav", "footer", "header"]
 
@@ -60,7 +61,7 @@ def visible_text(raw: Column) -> Column:
 
 def page_visible_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of pages whose visible text is non-empty."""
-    return (pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
+    return (spread(pages).select("page_id", "url", visible_text(F.col("html")).alias("text"))
             .filter(F.col("text").isNotNull() & (F.col("text") != "")))
 
 
@@ -73,7 +74,7 @@ def page_job_links(pages: DataFrame, keywords: list[str] | None = None,
     kws = keywords or JOB_LINK_KEYWORDS
     raw = F.regexp_extract_all(F.col("html"), F.lit(_HREF), 1)
     unquoted = F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))
-    staged = pages.select("page_id", "url", unquoted.alias("hrefs"),
+    staged = spread(pages).select("page_id", "url", unquoted.alias("hrefs"),
                           F.try_parse_url(F.col("url"), F.lit("HOST")).alias("host"))
     resolved = staged.select("page_id", "url", "host", resolve_links(F.col("hrefs"), F.col("url")).alias("links"))
 

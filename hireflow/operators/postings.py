@@ -284,13 +284,19 @@ def company_registry_upsert(recs: DataFrame) -> DataFrame:
             .select("company_name", F.col("f.x").alias("company_id"), F.col("l.x").alias("base_url")))
 
 
+def search_text_column() -> Column:
+    """Index text of a catalog row: its searchable fields joined by spaces."""
+    c = F.col
+    return join_nonempty(c("title"), c("job_type"), c("occupation"), c("career_type"), c("location"),
+                         c("description"), c("requirements"), c("preferred"))
+
+
 def compose_search_text(catalog: DataFrame) -> DataFrame:
     """The index, similar-posting and offline embedding texts of each catalog row."""
     c = F.col
     return catalog.select(
         "id",
-        join_nonempty(c("title"), c("job_type"), c("occupation"), c("career_type"), c("location"),
-                      c("description"), c("requirements"), c("preferred")).alias("index_text"),
+        search_text_column().alias("index_text"),
         join_nonempty(c("title"), c("job_type"), c("occupation"), c("career_type"), c("location"),
                       c("description"), c("requirements")).alias("similar_text"),
         join_nonempty(c("title"), c("job_type"), c("occupation"), c("career_type"), c("education"),

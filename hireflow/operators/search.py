@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 
 from hireflow.functions.text import tokens
 from hireflow.operators.joins import theta_join
-from hireflow.operators.postings import compose_search_text
+from hireflow.operators.postings import compose_search_text, search_text_column
+from hireflow.sources.tables import spread
 
 TEXT_FIELDS = ["title", "description", "requirements", "preferred", "benefits", "search_text"]
 KEYWORD_FIELDS = ["company", "location", "job_type", "occupation", "career_type", "education", "salary",
@@ -69,7 +70,7 @@ def catalog_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                    F.coalesce("page", F.lit(1)).alias("page"), F.coalesce("size", F.lit(20)).alias("size")))
     req = req.filter((F.col("page") >= 1) & (F.col("size") >= 1) & (F.col("size") <= 100))
     low = F.lower
-    cat = catalog.select(F.col("id").alias("job_id"), low("title").alias("c_title"),
+    cat = spread(catalog).select(F.col("id").alias("job_id"), low("title").alias("c_title"),
                          low("company").alias("c_company"), low("description").alias("c_desc"),
                          low("location").alias("c_location"), low("job_type").alias("c_job_type"),
                          low("career_type").alias("c_career_type"), low("education").alias("c_education"),
@@ -106,8 +107,7 @@ def term_index(catalog: DataFrame) -> DataFrame:
     field's token count; keyword fields give their whole value.  Tokens of a
     document sit in one row, so term frequencies are combined map-side.
     """
-    with_text = catalog.join(compose_search_text(catalog).select("id", F.col("index_text").alias("search_text")),
-                             "id", "left")
+    with_text = spread(catalog).withColumn("search_text", search_text_column())
     text_parts = F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks"))
                            for f in TEXT_FIELDS])
     text_rows = (with_text.select(F.col("id").alias("doc_id"), F.explode(text_parts).alias("p"))
@@ -127,9 +127,8 @@ def term_index(catalog: DataFrame) -> DataFrame:
 
 def search_documents(catalog: DataFrame) -> DataFrame:
     """One search document per posting id with its search text and second-precision dates."""
-    text = compose_search_text(catalog).select("id", F.col("index_text").alias("search_text"))
     fmt = "yyyy-MM-dd'T'HH:mm:ss"
-    return (catalog.join(text, "id", "left")
+    return (catalog.withColumn("search_text", search_text_column())
             .select("id", "title", "company", "location", "job_type", "career_type", "search_text",
                     F.date_format("created_at", fmt).alias("created_at"),
                     F.date_format("updated_at", fmt).alias("updated_at")))
@@ -221,16 +220,19 @@ def bm25(requests: DataFrame, docs: DataFrame, k: Column, max_k: int) -> DataFra
     """
     toks = F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks"))
                      for f in BM25_TEXT_FIELDS])
-    postings = (docs.select(F.col("id").alias("doc_id"), F.explode(toks).alias("p"))
-                .select("doc_id", F.col("p.field").alias("field"), F.col("p.toks").alias("toks"))
-                .filter(F.size("toks") > 0)
-                .select("doc_id", "field", F.size("toks").alias("len"), F.explode("toks").alias("term"))
-                .groupBy("field", "term", "doc_id", "len").agg(F.count(F.lit(1)).alias("tf")))
-    field_stats = (postings.select("field", "doc_id", "len").distinct()
-                   .groupBy("field").agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avgdl")))
-    term_df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    fields = (docs.select(F.col("id").alias("doc_id"), F.explode(toks).alias("p"))
+              .select("doc_id", F.col("p.field").alias("field"), F.col("p.toks").alias("toks"))
+              .withColumn("len", F.size("toks")).filter(F.col("len") > 0))
+    # corpus statistics per field come from token counts alone (no shuffle of tokens)
+    field_stats = fields.groupBy("field").agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avgdl"))
     req = requests.select("request_id", "keyword", k.alias("_k"))
     qterms = _request_terms(req)
+    # only occurrences of terms some request asks for are shuffled
+    wanted = qterms.select("term").distinct()
+    postings = (fields.select("doc_id", "field", "len", F.explode("toks").alias("term"))
+                .join(wanted, "term", "left_semi")
+                .groupBy("field", "term", "doc_id", "len").agg(F.count(F.lit(1)).alias("tf")))
+    term_df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     scored = (qterms.join(postings, "term").join(term_df, ["field", "term"])
               .join(F.broadcast(field_stats), "field")
               .withColumn("s", F.col("qtf") * _idf(F.col("N"), F.col("df"))
@@ -259,8 +261,8 @@ def bm25(requests: DataFrame, docs: DataFrame, k: Column, max_k: int) -> DataFra
 
 def catalog_docs(catalog: DataFrame) -> DataFrame:
     """BM25 documents of the catalog: the searchable fields plus the index text."""
-    text = compose_search_text(catalog).select("id", F.col("index_text").alias("search_text"))
-    return catalog.select("id", "title", "company", "description", "requirements").join(text, "id", "left")
+    return spread(catalog).select("id", "title", "company", "description", "requirements",
+                                  search_text_column().alias("search_text"))
 
 
 def eval_requests(requests: DataFrame) -> DataFrame:

@@ -40,3 +40,17 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> DataFrame:
     if missing:
         raise ValueError(f"{what}: missing column(s) {', '.join(missing)}")
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all task slots when it arrives in fewer partitions.
+
+    Used before CPU-heavy per-row work (tokenising long texts, parsing JSON,
+    pattern matching against requests).  Large inputs already arrive in many
+    splits and pass through unchanged; a small file read as one split would
+    otherwise keep that work on a single core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
