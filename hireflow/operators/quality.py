@@ -324,3 +324,6 @@ SELECT *, CASE WHEN regexp_full_match(substr("timestamp", 1, 10), '\\d{4}-\\d{2}
                THEN TRY_CAST(substr("timestamp", 1, 10) AS DATE) END AS event_date
 FROM behavior_events
 """
+
+
+EVENTS_JSONL_ROUNDTRIP_SQL = "SELECT * FROM behavior_events"

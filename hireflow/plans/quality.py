@@ -57,3 +57,19 @@ def events_table_load(spark: SparkSession, root: str) -> DataFrame:
     target = out_path(spark, "tables", "behavior_events")
     write_versioned(quality.with_event_date(events), target, partition_by=["event_date"])
     return read_versioned(spark, target, schema=BEHAVIOR_EVENTS + ", event_date DATE")
+
+
+def events_jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Land the event table as daily JSON-lines files, then read them back with the event reader.
+
+    Exercises the landing sink and the JSON-lines source end to end; the
+    result must equal the input table row for row.
+    """
+    import uuid
+
+    from hireflow.sources import files
+    from hireflow.sources.schemas import BEHAVIOR_EVENTS
+    target = out_path(spark, "landing", f"user-events-{uuid.uuid4().hex[:12]}")
+    files.write_event_logs(table(spark, root, "behavior_events"), target)
+    back = files.read_event_logs(spark, target, glob="*.json")
+    return back.select(*[c.split(" ")[0] for c in BEHAVIOR_EVENTS.split(", ")])
