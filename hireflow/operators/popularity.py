@@ -57,14 +57,11 @@ def posting_engagement(events: DataFrame) -> DataFrame:
     then counted per posting; both steps aggregate map-side first.
     """
     et = F.col("event_type")
-    triples = events.filter(et.isin(VIEW, BOOKMARK, APPLY)).select("job_id", "event_type", "event_id").distinct()
-    per_job = triples.groupBy("job_id").agg(F.count_if(et == VIEW).alias("view_count"),
-                                            F.count_if(et == BOOKMARK).alias("bookmark_count"),
-                                            F.count_if(et == APPLY).alias("apply_count"))
-    seen = events.select("job_id").distinct()
-    j = seen.join(per_job, "job_id", "left")
-    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["view_count", "bookmark_count", "apply_count"]]
-    out = j.select("job_id", *counts)
+    # every (posting, type, event id) once; postings whose events are all of other types keep zero counts
+    triples = events.select("job_id", "event_type", "event_id").distinct()
+    out = triples.groupBy("job_id").agg(F.count_if(et == VIEW).alias("view_count"),
+                                        F.count_if(et == BOOKMARK).alias("bookmark_count"),
+                                        F.count_if(et == APPLY).alias("apply_count"))
     rate = F.when(F.col("view_count") > 0, F.col("apply_count") / F.col("view_count") * 100).otherwise(F.lit(0.0))
     return out.withColumn("apply_rate", rate.cast("double"))
 

@@ -30,7 +30,7 @@ def user_features(events: DataFrame) -> DataFrame:
     """
     et = F.col("event_type")
     is_view = et == VIEW
-    agg = (events.groupBy("user_id")
+    agg = (events.filter(et.isin(VIEW, BOOKMARK, APPLY)).groupBy("user_id")
            .agg(F.count_if(is_view).alias("view_count"), F.count_if(et == BOOKMARK).alias("bookmark_count"),
                 F.count_if(et == APPLY).alias("apply_count"),
                 F.count_if(is_view & (F.col("is_ai_recommended") == F.lit(True))).alias("ai_views"),

@@ -6,9 +6,9 @@ meets in one task, a NumPy matrix product scores the pair, and only each
 query's top k candidates of that block leave the task.  A final
 ``row_number`` over at most ``k x item_blocks`` candidates per query picks
 the global top k.  Block counts come from the row counts, so the memory of
-one task stays bounded however large the tables grow; when the query side
-fits in one block it is simply replicated to every item block (the
-broadcast case).
+one task stays bounded however large the tables grow.  When the query side
+fits in one block (a checked row count) it is broadcast instead, and every
+item partition is scored where it lies without any shuffle of the items.
 
 Approximate top-k (for corpora too large for the quadratic exact search)
 assigns items and queries to random-hyperplane buckets over several hash
@@ -93,6 +93,47 @@ def cosine_topk(queries: DataFrame, items: DataFrame, k: int | Column, *, max_k:
     nq, ni = q.count(), it.count()
     if nq == 0 or ni == 0 or kmax <= 0:
         return q.sparkSession.createDataFrame([], "qid STRING, iid STRING, score DOUBLE, rank INT")
+    if nq <= block_rows:
+        ranked = _broadcast_topk(q, it, kmax, exclude_self)
+    else:
+        ranked = _blocked_topk(q, it, nq, ni, kmax, exclude_self, block_rows)
+    if per_query_k:
+        ranked = ranked.join(q.select("qid", "_k"), "qid").filter(F.col("rank") <= F.col("_k")).drop("_k")
+    return ranked
+
+
+def _rank(cand: DataFrame, kmax: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
+    return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= kmax)
+
+
+def _broadcast_topk(q: DataFrame, it: DataFrame, kmax: int, exclude_self: bool) -> DataFrame:
+    """Query side of at most one block: broadcast it and score every item partition in place.
+
+    The item table is never shuffled; each task emits at most k candidates
+    (plus ties) per query, and a final ranking over those picks the top k.
+    """
+    sc = q.sparkSession.sparkContext
+    rows = q.select("qid", "vec").collect()
+    qids = np.array([r["qid"] for r in rows], dtype=object)
+    qm = np.array([r["vec"] for r in rows], dtype=np.float64)
+    shared = sc.broadcast((qids, qm))
+    kernel = _topk_block(kmax, exclude_self)
+
+    def run(batches):
+        ids, mat = shared.value
+        qdf = pd.DataFrame({"qid": ids, "vec": list(mat)})
+        for pdf in batches:
+            if len(pdf):
+                yield kernel(None, qdf, pdf)
+
+    cand = it.mapInPandas(run, _CAND_SCHEMA)
+    return _rank(cand, kmax)
+
+
+def _blocked_topk(q: DataFrame, it: DataFrame, nq: int, ni: int, kmax: int, exclude_self: bool,
+                  block_rows: int) -> DataFrame:
+    """Both sides split into hash blocks; every (query block, item block) pair meets in one task."""
     bq, bi = _blocks(nq, block_rows), _blocks(ni, block_rows)
     qb = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
           .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)))))
@@ -101,11 +142,7 @@ def cosine_topk(queries: DataFrame, items: DataFrame, k: int | Column, *, max_k:
     cand = (qb.select("qb", "ib", "qid", "vec").groupBy("qb", "ib")
             .cogroup(ib.select("qb", "ib", "iid", "vec").groupBy("qb", "ib"))
             .applyInPandas(_topk_block(kmax, exclude_self), _CAND_SCHEMA))
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= kmax)
-    if per_query_k:
-        ranked = ranked.join(q.select("qid", "_k"), "qid").filter(F.col("rank") <= F.col("_k")).drop("_k")
-    return ranked
+    return _rank(cand, kmax)
 
 
 def cosine_topk_bruteforce(queries: pd.DataFrame, items: pd.DataFrame, k: int,
