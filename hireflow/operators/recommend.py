@@ -343,3 +343,67 @@ WITH m AS (
 r AS (SELECT user_id, id, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id) AS rn FROM m)
 SELECT user_id, CAST(rn AS INTEGER) AS rank, id AS job_id FROM r WHERE rn <= 10 ORDER BY user_id, rank
 """
+
+
+_SQL_USABLE = ("embedding IS NOT NULL AND len(embedding) = 64 "
+               "AND list_bool_or(list_transform(embedding, lambda x: x <> 0))")
+
+_SQL_POSTING_VECTORS = f"""
+  SELECT owner_id AS iid, CAST(embedding AS DOUBLE[]) AS v FROM text_vectors
+  WHERE owner_type = 'job' AND model_id = 'enc-mini-64' AND {_SQL_USABLE}
+    AND owner_id IN (SELECT id FROM job_catalog)"""
+
+
+def _sql_cos(a: str, b: str) -> str:
+    return (f"list_dot_product({a}, {b}) / (sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b})))")
+
+
+SIMILARITY_REFRESH_SQL = f"""
+WITH p AS ({_SQL_POSTING_VECTORS}),
+s AS (SELECT a.iid AS a, b.iid AS b, round({_sql_cos('a.v', 'b.v')}, 12) AS cos FROM p a JOIN p b ON a.iid <> b.iid),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY cos DESC, b) AS rn FROM s)
+SELECT (substr(md5('rel::' || a || '::' || b), 1, 8) || '-' || substr(md5('rel::' || a || '::' || b), 9, 4) || '-'
+        || substr(md5('rel::' || a || '::' || b), 13, 4) || '-' || substr(md5('rel::' || a || '::' || b), 17, 4)
+        || '-' || substr(md5('rel::' || a || '::' || b), 21, 12)) AS id,
+       a AS job_id, b AS related_job_id, CAST(rn AS INTEGER) AS rank,
+       CAST(round(CAST(cos AS DECIMAL(38, 12)), 6) AS DOUBLE) AS similarity_score
+FROM r WHERE rn <= 5 AND cos > 0
+"""
+
+VECTOR_SEARCH_SQL = f"""
+WITH p AS ({_SQL_POSTING_VECTORS}),
+q AS (SELECT r.request_id, COALESCE(r.k, 10) AS k, r.location, r.job_type, r.career_type,
+             CAST(t.embedding AS DOUBLE[]) AS v
+      FROM search_requests r JOIN text_vectors t
+        ON t.owner_type = 'request' AND t.owner_id = CAST(r.request_id AS VARCHAR) AND t.model_id = 'enc-mini-64'
+      WHERE r.kind = 'semantic' AND {_SQL_USABLE.replace('embedding', 't.embedding')}),
+s AS (SELECT q.request_id, q.k, q.location, q.job_type, q.career_type, p.iid, round({_sql_cos('q.v', 'p.v')}, 12) AS score
+      FROM q CROSS JOIN p),
+top AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, iid) AS rn FROM s),
+kept AS (SELECT top.*, c.location AS c_loc, c.job_type AS c_jt, c.career_type AS c_ct FROM top
+         JOIN job_catalog c ON c.id = top.iid
+         WHERE rn <= k AND (COALESCE(top.location, '') = '' OR c.location = top.location)
+           AND (COALESCE(top.job_type, '') = '' OR c.job_type = top.job_type)
+           AND (COALESCE(top.career_type, '') = '' OR c.career_type = top.career_type))
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY rn) AS INTEGER) AS rank,
+       iid AS job_id, score
+FROM kept ORDER BY request_id, rank
+"""
+
+SURVEY_MATCHES_SQL = f"""
+WITH p AS ({_SQL_POSTING_VECTORS}),
+u AS (SELECT owner_id AS uid, CAST(embedding AS DOUBLE[]) AS v FROM text_vectors
+      WHERE owner_type = 'survey' AND model_id = 'enc-mini-64' AND {_SQL_USABLE}
+        AND owner_id IN (SELECT user_id FROM surveys)),
+s AS (SELECT uid, iid, round({_sql_cos('u.v', 'p.v')}, 12) AS cos FROM u CROSS JOIN p),
+r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY cos DESC, iid) AS rn FROM s)
+SELECT (substr(md5('rec::' || uid || '::' || iid), 1, 8) || '-' || substr(md5('rec::' || uid || '::' || iid), 9, 4)
+        || '-' || substr(md5('rec::' || uid || '::' || iid), 13, 4) || '-'
+        || substr(md5('rec::' || uid || '::' || iid), 17, 4) || '-' || substr(md5('rec::' || uid || '::' || iid), 21, 12))
+         AS id,
+       uid AS user_id, CAST(rn AS INTEGER) AS rank, iid AS job_id,
+       CAST(round(CAST(cos AS DECIMAL(38, 12)), 6) AS DOUBLE) AS match_score,
+       '설문 기반 유사도 ' || printf('%.1f', CAST(round(CAST(cos * 100 AS DECIMAL(38, 12)), 1) AS DOUBLE)) || '%' AS reason,
+       'cosine' AS score_kind
+FROM r WHERE rn <= 10
+"""

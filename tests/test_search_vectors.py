@@ -22,6 +22,9 @@ SQL_CASES = [
     (search_jobs.keyword_search, search.KEYWORD_SEARCH_SQL),
     (recommend_jobs.rule_recommendations, recommend.RULE_RECOMMENDATIONS_SQL),
     (recommend_jobs.hydrate_shown_recommendations, recommend.HYDRATE_SHOWN_RECOMMENDATIONS_SQL),
+    (recommend_jobs.similarity_refresh_job, recommend.SIMILARITY_REFRESH_SQL),
+    (search_jobs.vector_search, recommend.VECTOR_SEARCH_SQL),
+    (recommend_jobs.survey_matches, recommend.SURVEY_MATCHES_SQL),
 ]
 
 
