@@ -187,3 +187,31 @@ def top_popular_postings(scored: DataFrame, catalog: DataFrame, n: int = 10) ->
     return (ranked.join(cat, "job_id", "left")
             .select("rank", "job_id", "title", "company", "job_category", "career_type", "score", "grade")
             .orderBy("rank"))
+
+
+_STAND_IN_SQL = f"""
+  SELECT *, CAST(round(CAST(apply_rate AS DECIMAL(38, 12)), 2) AS DOUBLE) AS score
+  FROM ({POPULARITY_TRAINING_SET_SQL})"""
+
+_GRADE_SQL = "CASE WHEN score >= 15 THEN 'A' WHEN score >= 8 THEN 'B' WHEN score >= 3 THEN 'C' ELSE 'D' END"
+
+GRADE_DISTRIBUTION_SQL = f"""
+WITH s AS (SELECT *, {_GRADE_SQL} AS grade FROM ({_STAND_IN_SQL})),
+g AS (SELECT grade, COUNT(*) AS postings, AVG(CAST(score AS DECIMAL(20, 2))) AS a FROM s GROUP BY grade),
+t AS (SELECT SUM(postings) AS total FROM g)
+SELECT grade, postings, CAST((postings * 2000 + total) // (2 * total) AS DOUBLE) / 10 AS share,
+       CAST(round(a, 2) AS DOUBLE) AS avg_score
+FROM g, t ORDER BY grade
+"""
+
+POPULARITY_BY_CATEGORY_SQL = f"""
+SELECT job_category, COUNT(*) AS postings, CAST(round(AVG(CAST(score AS DECIMAL(20, 2))), 2) AS DOUBLE) AS avg_score
+FROM ({_STAND_IN_SQL}) GROUP BY job_category ORDER BY avg_score DESC, job_category
+"""
+
+TOP_POPULAR_POSTINGS_SQL = f"""
+WITH s AS (SELECT *, {_GRADE_SQL} AS grade FROM ({_STAND_IN_SQL})),
+r AS (SELECT *, row_number() OVER (ORDER BY score DESC, job_id) AS rn FROM s)
+SELECT CAST(rn AS INTEGER) AS rank, r.job_id, c.title, c.company, r.job_category, r.career_type, r.score, r.grade
+FROM r LEFT JOIN job_catalog c ON c.id = r.job_id WHERE rn <= 10 ORDER BY rank
+"""

@@ -407,3 +407,21 @@ SELECT (substr(md5('rec::' || uid || '::' || iid), 1, 8) || '-' || substr(md5('r
        'cosine' AS score_kind
 FROM r WHERE rn <= 10
 """
+
+SIMILAR_POSTINGS_SQL = f"""
+WITH p AS ({_SQL_POSTING_VECTORS}),
+q AS (SELECT r.request_id, COALESCE(r.k, 6) AS k, r.job_id, c.job_type FROM search_requests r
+      JOIN job_catalog c ON c.id = r.job_id WHERE r.kind = 'similar'),
+s AS (SELECT q.request_id, q.k, q.job_id AS self, p.iid, round({_sql_cos('me.v', 'p.v')}, 12) AS cos
+      FROM q JOIN p me ON me.iid = q.job_id CROSS JOIN p),
+t AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY cos DESC, iid) AS rn FROM s),
+v AS (SELECT request_id, k, iid, rn FROM t WHERE rn <= k + 1 AND iid <> self),
+vr AS (SELECT request_id, iid AS job_id, row_number() OVER (PARTITION BY request_id ORDER BY rn) AS rank, k FROM v),
+vec AS (SELECT request_id, CAST(rank AS INTEGER) AS rank, job_id, 'vector' AS method FROM vr WHERE rank <= k),
+f AS (SELECT q.request_id, q.k, c.id, row_number() OVER (PARTITION BY q.request_id ORDER BY c.created_at DESC, c.id) AS rn
+      FROM q JOIN job_catalog c ON c.job_type = q.job_type AND c.id <> q.job_id
+      WHERE q.request_id NOT IN (SELECT request_id FROM vec))
+SELECT * FROM vec
+UNION ALL SELECT request_id, CAST(rn AS INTEGER), id, 'same_type' FROM f WHERE rn <= k
+ORDER BY request_id, rank
+"""
