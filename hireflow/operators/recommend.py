@@ -11,6 +11,7 @@ from hireflow.functions.ids import md5_uuid
 from hireflow.functions.numeric import round_half_up
 from hireflow.operators.joins import newest_matches, theta_join
 from hireflow.operators.search import _max_position, ilike_contains
+from hireflow.sources.sinks import materialize
 from hireflow.operators.vectors import (DEFAULT_MODEL, cosine_topk, cosine_topk_approx, score6,
                                         usable_vectors)
 
@@ -148,6 +149,7 @@ def similar_postings(requests: DataFrame, catalog: DataFrame, vectors: DataFrame
                 .filter(F.col("r") <= F.col("k"))
                 .select(F.col("qid").cast("long").alias("request_id"), F.col("r").alias("rank"),
                         F.col("iid").alias("job_id"), F.lit("vector").alias("method")))
+    vec_rows = materialize(vec_rows)
     need = req.join(vec_rows.select("request_id").distinct(), "request_id", "left_anti")
     newest = newest_per_group(catalog, "job_type", max_k + 1).select(
         F.col("job_type").alias("req_type"), F.col("id").alias("cand"), "created_at")
@@ -211,8 +213,8 @@ def general_recommendations(surveys: DataFrame, catalog: DataFrame, vectors: Dat
 
     kept = top.join(cat, "iid").join(s, "qid").filter(ok("region", "c_loc") & ok("career_type", "c_ct"))
     w = Window.partitionBy("qid").orderBy("rank")
-    vec_rows = kept.select(F.col("qid").alias("user_id"), F.row_number().over(w).alias("rank"),
-                           F.col("iid").alias("job_id"), F.lit("vector").alias("method"))
+    vec_rows = materialize(kept.select(F.col("qid").alias("user_id"), F.row_number().over(w).alias("rank"),
+                                       F.col("iid").alias("job_id"), F.lit("vector").alias("method")))
     rest = surveys.select("user_id").join(vec_rows.select("user_id").distinct(), "user_id", "left_anti")
     rule = (rule_recommendations(surveys.join(rest, "user_id", "left_semi"), catalog, k)
             .withColumn("method", F.lit("rule")))
@@ -300,8 +302,8 @@ def ai_recommendations(documents: DataFrame, catalog: DataFrame, vectors: DataFr
     with_vec = latest.join(dvec, "document_id")
     items = posting_vectors(catalog, vectors, model)
     top = cosine_topk(with_vec.select(F.col("user_id").alias("qid"), "vec"), items, n)
-    vec_cands = top.select(F.col("qid").alias("user_id"), F.col("rank").alias("cand_rank"),
-                           F.col("iid").alias("job_id"))
+    vec_cands = materialize(top.select(F.col("qid").alias("user_id"), F.col("rank").alias("cand_rank"),
+                                       F.col("iid").alias("job_id")))
     no_vec = latest.join(vec_cands.select("user_id").distinct(), "user_id", "left_anti")
     w = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
     newest = (catalog.select("id", "created_at").orderBy(F.col("created_at").desc(), F.col("id").asc())

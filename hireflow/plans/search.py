@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireflow.operators import merge, recommend, search
 from hireflow.plans.base import out_path, table
-from hireflow.sources.sinks import read_versioned, write_versioned
+from hireflow.sources.sinks import materialize, read_versioned, write_versioned
 
 
 def term_index(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +53,8 @@ def fallback_search(spark: SparkSession, root: str) -> DataFrame:
     """Vector results where there are any, else BM25 keyword results with the same k."""
     requests = table(spark, root, "search_requests")
     catalog = table(spark, root, "job_catalog")
-    vec = recommend.vector_search(requests, catalog, table(spark, root, "text_vectors")) \
-        .withColumn("mode", F.lit("vector"))
+    vec = materialize(recommend.vector_search(requests, catalog, table(spark, root, "text_vectors"))
+                      .withColumn("mode", F.lit("vector")))
     sem = (requests.filter(F.col("kind") == "semantic")
            .filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
            .withColumn("k", F.coalesce("k", F.lit(10))))
