@@ -249,7 +249,8 @@ def _order() -> Column:
 def scraped_first_write(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First record per (company_id, company_url) is saved, the rest skipped.
 
-    Returns (saved rows, counts).  The first record per key is found with a
+    Values are kept as the record holds them (text as is, lists and objects
+    as their JSON text).  Returns (saved rows, counts).  The first record per key is found with a
     partial ``min`` aggregate over the record order, so a company with many
     records never lands in one task.
     """
@@ -257,8 +258,8 @@ def scraped_first_write(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     cand = recs.filter(V.has_member(v, "company_url")).select(
         "file_name", "line_no", "elem",
         F.try_variant_get(v, "$.company_id", "int").alias("company_id"),
-        V.text(V.member(v, "$.company_url")).alias("company_url"),
-        *[V.text(V.member(v, f"$.{c}")).alias(c) for c in SCRAPED_TEXT_FIELDS])
+        F.try_variant_get(v, "$.company_url", "string").alias("company_url"),
+        *[F.try_variant_get(v, f"$.{c}", "string").alias(c) for c in SCRAPED_TEXT_FIELDS])
     keyed = cand.filter(F.col("company_id").isNotNull() & F.col("company_url").isNotNull())
     first = (keyed.groupBy("company_id", "company_url")
              .agg(F.min(F.struct(_order().alias("o"), *SCRAPED_TEXT_FIELDS)).alias("r"))
