@@ -147,7 +147,7 @@ def _blocked_topk(q: DataFrame, it: DataFrame, nq: int, ni: int, kmax: int, excl
 
 def cosine_topk_bruteforce(queries: pd.DataFrame, items: pd.DataFrame, k: int,
                            exclude_self: bool = False) -> pd.DataFrame:
-    """Reference top-k on small pandas frames (for tests)."""
+    """Brute-force top-k on small pandas frames, one pair at a time (for tests)."""
     rows = []
     for _, qr in queries.iterrows():
         qv = np.asarray(qr["vec"], dtype=np.float64)
