@@ -139,3 +139,35 @@ def test_replay_messages_round_trip(spark, sf001):
     back = spark.read.schema(BEHAVIOR_EVENTS).json(msgs.select("value").rdd.map(lambda r: r[0]))
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
     assert F is not None
+
+
+@pytest.mark.parametrize("one_split", [True, False])
+def test_late_audit_brute_force(spark, one_split):
+    base = dt.datetime(2026, 8, 1, 10, 0, 0)
+    secs = [0, 29, 200, 95, 140, None, 30, 260, 199, 205]
+    rows = [ev(str(i), None if s is None else (base + dt.timedelta(seconds=s)).isoformat(),
+               etype="bookmark" if i % 3 == 0 else "job_detail_view", ai=[True, False, None][i % 3])
+            for i, s in enumerate(secs)]
+    df = spark.createDataFrame(rows, BEHAVIOR_EVENTS)   # contiguous slices keep table order across splits
+    if one_split:
+        df = df.coalesce(1)
+    expected, seen = {}, None
+    for (eid, _, etype, _, _, ai, *_), s in zip(rows, secs):
+        key = (etype, ai)
+        e = expected.setdefault(key, {"rows": 0, "unparseable": 0, "late": 0, "max": None})
+        e["rows"] += 1
+        if s is None:
+            e["unparseable"] += 1
+            continue
+        if seen is not None:
+            wm = seen - 60
+            if (s // 30 + 1) * 30 <= wm:
+                e["late"] += 1
+                e["max"] = max(e["max"] or 0, wm - s)
+        seen = s if seen is None else max(seen, s)
+    got = {(r["event_type"], r["is_ai_recommended"]): r for r in live_counts.late_event_audit(df).collect()}
+    assert set(got) == set(expected)
+    for key, e in expected.items():
+        r = got[key]
+        assert (r["rows"], r["unparseable"], r["late"]) == (e["rows"], e["unparseable"], e["late"])
+        assert r["max_lateness_s"] == (None if e["max"] is None else float(e["max"]))
