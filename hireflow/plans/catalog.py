@@ -115,11 +115,12 @@ def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     order = ["file_name", "line_no", "elem"]
     posting_rows = postings.normalize_posting_records(recs.filter(~scraper))
     scraped_rows = postings.normalize_scraped(recs.filter(scraper)).filter(F.col("title").isNotNull())
-    normalized = posting_rows.unionByName(scraped_rows)
-    merged = merge.merge_postings(table(spark, root, "job_catalog"), normalized, as_of, order=order)
+    normalized = materialize(posting_rows.withColumn("_posting", F.lit(True))
+                             .unionByName(scraped_rows.withColumn("_posting", F.lit(False))))
+    merged = merge.merge_postings(table(spark, root, "job_catalog"), normalized.drop("_posting"), as_of, order=order)
     write_versioned(merged, out_path(spark, "tables", "job_catalog"))
-    indexed = merge.last_per_key(posting_rows, ["id"], order).drop(*order)
-    docs = postings.stamp_catalog(indexed, as_of)
+    indexed = merge.last_per_key(normalized.filter("_posting").drop("_posting"), ["id"], order).drop(*order)
+    docs = materialize(postings.stamp_catalog(indexed, as_of))
     write_versioned(search.search_documents(docs), out_path(spark, "tables", "search_documents"))
     write_versioned(search.term_index(docs), out_path(spark, "tables", "term_index"))
     return counts
