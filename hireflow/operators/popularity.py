@@ -114,9 +114,10 @@ def popularity_pipeline(trees: int = 30, depth: int = 4, step: float = 0.1, seed
                         features: list[str] | None = None) -> Pipeline:
     """Index the categoricals (unseen kept), assemble with the numbers, scale, fit GBT on apply rate."""
     numeric = features or NUMERIC
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # one indexer for all four columns: their value counts are gathered in a single pass
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     return Pipeline(stages=[
-        *idx,
+        idx,
         VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + numeric, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         GBTRegressor(featuresCol="features", labelCol="apply_rate", maxIter=trees, maxDepth=depth,
