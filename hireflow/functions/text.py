@@ -54,11 +54,6 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
 
 
-def like_escape_free(col: Column) -> Column:
-    """Wrap a user parameter as a contains-pattern: '%' and '_' keep their wildcard meaning."""
-    return F.concat(F.lit("%"), col, F.lit("%"))
-
-
 def first_chars(col: Column, n: int) -> Column:
     """First ``n`` characters (code points)."""
     return F.substring(col, 1, n)

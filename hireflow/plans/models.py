@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hireflow.operators import popularity, segments
 from hireflow.plans.base import out_path, publish_report, table
-from hireflow.sources.sinks import (current_version, materialize, read_versioned, write_json_report,
-                                    write_versioned, _write_text_file)
+from hireflow.sources.sinks import (commit_version, current_version, materialize, new_version_name, read_versioned,
+                                    write_json_report, write_versioned)
 
 
 def _now() -> dt.datetime:
@@ -76,9 +76,9 @@ def popularity_train_job(spark: SparkSession, root: str) -> DataFrame:
     mean_rmse = (test.crossJoin(train.agg(F.avg("apply_rate").alias("mu")))
                  .agg(F.sqrt(F.avg((F.col("apply_rate") - F.col("mu")) ** 2)).alias("baseline_rmse")))
     publish_report(spark, metrics.crossJoin(mean_rmse), "popularity_holdout_metrics")
-    version = f"v-{int(dt.datetime.now().timestamp() * 1000)}"
+    version = new_version_name()
     model.write().save(f"{_model_root(spark)}/{version}")
-    _write_text_file(spark, f"{_model_root(spark)}/_CURRENT", version)
+    commit_version(spark, _model_root(spark), version)
     scored = materialize(popularity.score_postings(model, training, as_of=_now()))
     write_versioned(scored, out_path(spark, "tables", "job_popularity"))
     grades = popularity.grade_distribution(scored, "popularity_score", "popularity_grade")

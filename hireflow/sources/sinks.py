@@ -1,9 +1,9 @@
 """Writers: JSON reports, replaced snapshots, versioned tables, partitioned appends.
 
 Writers never collect rows to the driver.  A replaced output is written to a
-fresh version folder and a small pointer file is switched afterwards, so a
-reader of the previous version is never disturbed while the new one is
-written (Parquet has no transactional overwrite).
+fresh, time-ordered version folder and then recorded in a small commit
+folder; the newest committed version is the live one, so a reader of the previous version is never disturbed while the
+new one is written (Parquet has no transactional overwrite).
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -33,57 +35,43 @@ def write_json_report(df: DataFrame, path: str) -> str:
     return path
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs, hpath
+def new_version_name() -> str:
+    """A version folder name that sorts by creation time."""
+    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line.strip() if line else None
-    finally:
-        stream.close()
+def commit_version(spark: SparkSession, table_root: str, version: str) -> None:
+    """Record a fully written version; it becomes the live one once this small write commits."""
+    root = table_root.rstrip("/")
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.text(f"{root}/_commits/{version}")
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the live version of a versioned table, or None if never written."""
-    name = _read_text_file(spark, f"{table_root.rstrip('/')}/_CURRENT")
-    return f"{table_root.rstrip('/')}/{name}" if name else None
+    """Folder of the newest committed version of a versioned output, or None if never written."""
+    root = table_root.rstrip("/")
+    try:
+        row = spark.read.text(f"{root}/_commits/*").agg(F.max("value").alias("v")).collect()
+    except AnalysisException:
+        return None
+    version = row[0]["v"] if row else None
+    return f"{root}/{version}" if version else None
 
 
 def write_versioned(df: DataFrame, table_root: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``table_root`` and make it current.
+    """Write ``df`` as a new version of ``table_root``; it becomes current once committed.
 
-    The previous version is left in place; a reader holding it keeps a
+    The previous version is left in place, so a reader holding it keeps a
     consistent view.  Reruns produce a new version with the same rows, so
     they never add rows to the live table.
     """
-    spark = df.sparkSession
     root = table_root.rstrip("/")
-    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    version = new_version_name()
     writer.format(fmt).save(f"{root}/{version}")
-    _write_text_file(spark, f"{root}/_CURRENT", version)
+    commit_version(df.sparkSession, root, version)
     return f"{root}/{version}"
 
 
