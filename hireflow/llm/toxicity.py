@@ -158,12 +158,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     fired = sample.select(cast_votes("text").alias("votes"), "toxic").collect()  # at most MAX_LABELLED short lists
     written = len(INSULTS) + len(PATTERNS)
-    votes = np.zeros((len(fired) + written, len(names)), np.float32)
+    # one toxic example for each written voter, and ten silent clean ones for each, stand in where labels are few
+    votes = np.zeros((len(fired) + 11 * written, len(names)), np.float32)
     for row, (numbers, _) in enumerate(fired):
         votes[row, numbers] = 1
-    # an example for each written voter gives it a weight where no labelled text fires it
-    votes[len(fired):, :written] = np.eye(written)
-    given = np.array([label for _, label in fired] + [1.0] * written)
+    votes[len(fired):len(fired) + written, :written] = np.eye(written)
+    given = np.array([label for _, label in fired] + [1.0] * written + [0.0] * (10 * written))
     weights, intercept = _logistic(votes, label_probabilities(votes, given))
     return ToxicityModel(blank.voters, weights, intercept)
 
