@@ -7,10 +7,23 @@ helpers can ask, per row, what a member holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def parse_json(text: Column) -> Column:
+    """The text as a Variant when it is one JSON value and nothing else; NULL otherwise.
+
+    Spark's parser ignores what follows the first value.  Inside brackets and
+    as a member of an object such a rest is a syntax error for at least one
+    of the two, so both have to parse.  Of repeated member names the last
+    value counts, as in common JSON readers.
+    """
+    SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(whole, F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant"))
+
+
 def member(v: Column, path: str) -> Column:
     """The member at a JSON path as a Variant; SQL NULL when the member is absent."""
     return F.try_variant_get(v, path, "variant")

@@ -59,7 +59,7 @@ def model_encode(texts: DataFrame, encoder: Encoder, model_id: str) -> DataFrame
 
 def store_vectors(existing: DataFrame, fresh: DataFrame, owner_type: str = "job") -> DataFrame:
     """Vector table after re-encoding: a fresh vector replaces the one of the same (owner, model)."""
-    new = fresh.select(F.lit(None).cast("long").alias("vector_id"), F.lit(owner_type).alias("owner_type"),
+    new = fresh.select(F.xxhash64(F.lit(owner_type), "owner_id", "model_id").alias("vector_id"), F.lit(owner_type).alias("owner_type"),
                        "owner_id", "model_id", "embedding")
     keys = new.select("owner_type", "owner_id", "model_id").distinct()
     kept = existing.select("vector_id", "owner_type", "owner_id", "model_id", "embedding") \

@@ -33,15 +33,22 @@ def unescape_entities(s: pd.Series) -> pd.Series:
     return s.map(lambda x: html.unescape(x) if isinstance(x, str) and "&" in x else x)
 
 
+def _resolved(base: str, href: str) -> str | None:
+    try:
+        return urljoin(base, href)
+    except ValueError:  # such as an unclosed bracket in the host
+        return None
+
+
 @pandas_udf(ArrayType(StringType()))
 def resolve_links(hrefs: pd.Series, base: pd.Series) -> pd.Series:
-    """Resolve each href against the page URL, as a browser does."""
+    """Resolve each href against the page URL, as a browser does; malformed links are dropped."""
     out = []
     for links, url in zip(hrefs, base):
         if links is None:
             out.append(None)
             continue
-        out.append([urljoin(url or "", html.unescape(h)) for h in links])
+        out.append([link for h in links if (link := _resolved(url or "", html.unescape(h))) is not None])
     return pd.Series(out)
 
 

@@ -110,6 +110,10 @@ def grade(score: Column) -> Column:
     return (F.when(score >= 15, "A").when(score >= 8, "B").when(score >= 3, "C").otherwise("D"))
 
 
+#: Postings in a leaf at least; one posting with a single view and an application must not stand for others.
+MIN_LEAF_POSTINGS = 40
+
+
 def popularity_pipeline(trees: int = 30, depth: int = 4, step: float = 0.1, seed: int = 42,
                         features: list[str] | None = None) -> Pipeline:
     """Index the categoricals (unseen kept), assemble with the numbers, scale, fit GBT on apply rate."""
@@ -121,7 +125,7 @@ def popularity_pipeline(trees: int = 30, depth: int = 4, step: float = 0.1, seed
         VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + numeric, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         GBTRegressor(featuresCol="features", labelCol="apply_rate", maxIter=trees, maxDepth=depth,
-                     stepSize=step, seed=seed),
+                     stepSize=step, seed=seed, minInstancesPerNode=MIN_LEAF_POSTINGS),
     ])
 
 

@@ -247,7 +247,7 @@ def rerank_scores(replies: DataFrame) -> DataFrame:
     number, scores 0 with an empty reason.
     """
     latest = latest_reply(replies, "rerank")
-    v = F.try_parse_json(brace_span(F.col("raw_text")))
+    v = V.parse_json(brace_span(F.col("raw_text")))
     ms = V.member(v, "$.match_score")
     kind = V.kind(ms)
     numeric = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
@@ -263,9 +263,21 @@ DETAIL_COLUMNS = ["title", "company", "location", "job_type", "career_type", "sa
 
 
 def recommendation_details(recs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Scored recommendations with seven posting fields; dangling ids keep NULL details."""
+    """Scored recommendations, ranked per user, with seven posting fields; dangling ids keep NULL details."""
+    best_first = Window.partitionBy("user_id").orderBy(F.col("match_score").desc(), "id")
+    ranks = recs.select("id", F.row_number().over(best_first).alias("rank"))
     cat = catalog.select(F.col("id").alias("job_id"), *DETAIL_COLUMNS)
-    return recs.join(cat, "job_id", "left")
+    return (recs.join(ranks, "id").join(cat, "job_id", "left")
+            .select("id", "user_id", "rank", "job_id", "match_score", "reason", "created_at", *DETAIL_COLUMNS))
+
+
+RECOMMENDATION_DETAILS_SQL = """
+SELECT r.id, r.user_id,
+       CAST(row_number() OVER (PARTITION BY r.user_id ORDER BY r.match_score DESC NULLS LAST, r.id) AS INTEGER) AS rank,
+       r.job_id, r.match_score, r.reason, r.created_at, c.title, c.company, c.location, c.job_type, c.career_type,
+       c.salary, c.deadline
+FROM scored_recommendations r LEFT JOIN job_catalog c ON c.id = r.job_id
+"""
 
 
 def hydrate_ranked_ids(lists: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from hireflow.sources.sinks import materialize, read_versioned, write_versioned
 
 def run_time() -> dt.datetime:
     """The job's as-of time, fixed once per run so every task and retry agrees."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hireflow.sources.sinks import (commit_version, current_version, materialize
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def user_features(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import merge, recommend, search
+from hireflow.operators import facets, merge, recommend, search
 from hireflow.plans.base import out_path, table
 from hireflow.sources.sinks import materialize, read_versioned, write_versioned
 
@@ -79,3 +79,11 @@ def embed_texts(spark: SparkSession, root: str) -> DataFrame:
     base = previous if previous is not None else table(spark, root, "text_vectors")
     write_versioned(embed.store_vectors(base, fresh), target)
     return fresh
+
+
+def facet_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Raw postings for the exact province, career type and skill of each catalog request."""
+    requests = (table(spark, root, "search_requests").where("kind = 'catalog'")
+                .select("request_id", F.col("location").alias("sido"), F.col("career_type").alias("career"),
+                        F.col("keyword").alias("skill")))
+    return facets.facet_filter(requests, table(spark, root, "raw_postings"))

@@ -44,14 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the cluster's checkpoint folder, setting one only when none is named.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  Only when it is unset (local runs, tests) is ``fallback`` or a fresh
-    folder under the system temp dir installed.
+    is.  Only when it is unset is ``fallback`` installed or, on a local master,
+    a fresh folder under the system temp dir; executors on other machines
+    couldn't read that one, so a cluster without a setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not fallback and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = fallback or os.path.join(
             os.environ.get("TMPDIR", "/tmp"), f"hireflow-ckpt-{uuid.uuid4().hex[:8]}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireflow.functions.variant import parse_json
 from hireflow.sources.schemas import BEHAVIOR_EVENTS, RAW_POSTINGS
 from hireflow.sources.tables import EmptyInputError, require_rows
 
@@ -40,7 +41,7 @@ def read_posting_envelopes(spark: SparkSession, path: str, glob: str = "*.json")
     """
     text = (spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
             .withColumn("source_file", F.col("_metadata.file_name")))
-    v = F.try_parse_json(F.col("value"))
+    v = parse_json(F.col("value"))
     is_list = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
     jobs = F.when(is_list, F.try_variant_get(v, "$", "array<variant>")) \
         .otherwise(F.try_variant_get(v, "$.jobs", "array<variant>"))

@@ -15,6 +15,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """The same path written as a pattern, for streams over a table.
+
+    Spark's file stream takes a plain path for a folder and fails on a table
+    that is a single file; a pattern may match either.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the entity's declared schema.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hireflow.operators.quality import validate_envelopes
 from hireflow.sources.schemas import SESSION_LOGS
+from hireflow.sources.tables import stream_path
 
 
 def landing_rows(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,11 +24,12 @@ def landing_rows(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def run_landing(spark: SparkSession, source_dir: str, file_glob: str, landing_dir: str, quarantine_dir: str,
-                checkpoint_root: str, trigger: str | None = None, schema: str | None = None) -> None:
+def run_landing(spark: SparkSession, source: str, landing_dir: str, quarantine_dir: str,
+                checkpoint_root: str, trigger: str | None = None, schema: str | None = None,
+                files_per_batch: int = 1000) -> None:
     """Start (and, without ``trigger``, drain and stop) the landing and quarantine streams."""
-    logs = (spark.readStream.schema(schema or SESSION_LOGS).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    logs = (spark.readStream.schema(schema or SESSION_LOGS)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(source)))
     valid, invalid = landing_rows(logs)
     queries = []
     for df, path, name, parts in [(valid, landing_dir, "landing", ["day"]), (invalid, quarantine_dir, "quarantine", [])]:

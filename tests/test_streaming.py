@@ -58,7 +58,7 @@ def test_late_rows_dropped_and_upsert_replaces(spark, tmp_path):
     for n, rows in enumerate(batches):
         _write_batch(spark, src, n, rows)
     stats = str(tmp_path / "stats")
-    live_counts.run_live_counts(spark, src, "part-*.parquet", stats, str(tmp_path / "ckpt"), console=False)
+    live_counts.run_live_counts(spark, src, stats, str(tmp_path / "ckpt"), console=False, files_per_batch=1)
     from hireflow.sources.sinks import read_versioned
     got = {(r["window_start"], r["event_count"]) for r in read_versioned(spark, stats).collect()}
     assert (base, 2) in got                      # second 5 arrived after the watermark passed: dropped
@@ -67,7 +67,7 @@ def test_late_rows_dropped_and_upsert_replaces(spark, tmp_path):
     assert all(ws < base + dt.timedelta(seconds=120) for ws, _ in got)   # trailing windows stay open
     # restart with nothing new: nothing changes
     before = sorted(map(tuple, read_versioned(spark, stats).drop("created_at").collect()))
-    live_counts.run_live_counts(spark, src, "part-*.parquet", stats, str(tmp_path / "ckpt"), console=False)
+    live_counts.run_live_counts(spark, src, stats, str(tmp_path / "ckpt"), console=False, files_per_batch=1)
     after = sorted(map(tuple, read_versioned(spark, stats).drop("created_at").collect()))
     assert before == after
 
@@ -119,7 +119,7 @@ def test_landing_exactly_once(spark, tmp_path):
     df.coalesce(1).write.parquet(f"{src}/session_logs.parquet")
     landing, quarantine, ckpt = (str(tmp_path / x) for x in ("landing", "quarantine", "ckpt"))
     for _ in range(2):   # a restart must not land anything twice
-        ingest.run_landing(spark, f"{src}/session_logs.parquet", "*.parquet", landing, quarantine, ckpt)
+        ingest.run_landing(spark, f"{src}/session_logs.parquet", landing, quarantine, ckpt)
     summary = {r["day"]: (r["rows_landed"], r["distinct_event_ids"])
                for r in ingest.landed_summary(spark, landing).collect()}
     assert summary == {"2026-08-01": (2, 1), "2026-08-02": (1, 1)}
