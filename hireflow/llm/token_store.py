@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from hireflow.llm.tokens import word_encoder
 
 SEGMENT_IDS = 1 << 20
+#: Segments whose starts are broadcast to the readers, at most; with more of them the codes are shuffled instead.
+BROADCAST_SEGMENTS = 1_000_000
 _RANK_BYTES = 8  # bytes of bitmap per entry of the rank directory
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
@@ -153,13 +155,14 @@ def read_store(spark: SparkSession, path: str, id_type: str = "long") -> DataFra
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part, number, names, sizes, codes in batch.itertuples(index=False):
+            for start, names, sizes, codes in batch.itertuples(index=False):
                 decoder = TokenCodes(codes)
                 ends = np.cumsum(sizes)
-                yield pd.DataFrame({"part": part, "segment": number, "doc_id": pd.Series(list(names), dtype=object), "local": ends - sizes, "n_tokens": sizes,
+                yield pd.DataFrame({"doc_id": pd.Series(list(names), dtype=object), "start": start + ends - sizes, "n_tokens": sizes,
                                     "ids": [decoder.read(int(end - size), int(end)).tobytes() for size, end in zip(sizes, ends, strict=True)]})
 
-    return (store.select("part", "segment", "doc_ids", "sizes", "codes")
-                 .mapInPandas(documents, "part int, segment int, doc_id string, local long, n_tokens long, ids binary")
-                 .join(starts, ["part", "segment"])
-                 .select(F.col("doc_id").cast(id_type), (F.col("segment_start") + F.col("local")).alias("start"), "n_tokens", "ids"))
+    if store.limit(BROADCAST_SEGMENTS + 1).count() <= BROADCAST_SEGMENTS:
+        starts = F.broadcast(starts)
+    return (store.join(starts, ["part", "segment"]).select("segment_start", "doc_ids", "sizes", "codes")
+                 .mapInPandas(documents, "doc_id string, start long, n_tokens long, ids binary")
+                 .withColumn("doc_id", F.col("doc_id").cast(id_type)))
