@@ -262,12 +262,16 @@ def rerank_scores(replies: DataFrame) -> DataFrame:
 DETAIL_COLUMNS = ["title", "company", "location", "job_type", "career_type", "salary", "deadline"]
 
 
+def with_posting_details(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add seven posting fields to rows with a ``job_id``; dangling ids keep NULL details."""
+    return recs.join(catalog.select(F.col("id").alias("job_id"), *DETAIL_COLUMNS), "job_id", "left")
+
+
 def recommendation_details(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Scored recommendations, ranked per user, with seven posting fields; dangling ids keep NULL details."""
     best_first = Window.partitionBy("user_id").orderBy(F.col("match_score").desc(), "id")
     ranks = recs.select("id", F.row_number().over(best_first).alias("rank"))
-    cat = catalog.select(F.col("id").alias("job_id"), *DETAIL_COLUMNS)
-    return (recs.join(ranks, "id").join(cat, "job_id", "left")
+    return (with_posting_details(recs.join(ranks, "id"), catalog)
             .select("id", "user_id", "rank", "job_id", "match_score", "reason", "created_at", *DETAIL_COLUMNS))
 
 
@@ -331,7 +335,7 @@ def ai_recommendations(documents: DataFrame, catalog: DataFrame, vectors: DataFr
                       F.coalesce("reason", F.lit("")).alias("reason")))
     w2 = Window.partitionBy("user_id").orderBy(F.col("match_score").desc(), F.col("cand_rank").asc())
     best = scored.withColumn("rank", F.row_number().over(w2)).filter(F.col("rank") <= k)
-    return (recommendation_details(best, catalog)
+    return (with_posting_details(best, catalog)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "job_id", "match_score", "reason",
                     *DETAIL_COLUMNS)
             .orderBy("user_id", "rank"))

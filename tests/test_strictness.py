@@ -80,3 +80,9 @@ def test_facets_and_details_equal_sql(spark, sf0001, odd):
     for folder in (sf0001, odd):
         assert_same_rows(search_jobs.facet_filter(spark, folder), folder, facets.FACET_FILTER_SQL)
         assert_same_rows(recommend_jobs.recommendation_details(spark, folder), folder, recommend.RECOMMENDATION_DETAILS_SQL)
+
+
+def test_resume_lists_are_the_same_on_a_rerun(spark, sf0001):
+    lists = recommend_jobs.ai_recommendation_refresh(spark, sf0001)
+    again = recommend_jobs.ai_recommendation_refresh(spark, sf0001)
+    assert rows_of(lists.orderBy("user_id", "rank")) == rows_of(again.orderBy("user_id", "rank")) and not lists.isEmpty()
