@@ -44,13 +44,31 @@ _LEET = str.maketrans("013457@$!", "oleastasi")
 _WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb"]
 _NEXT = {(a, b) for walk in _WALKS for way in (walk, walk[::-1]) for a, b in zip(way, way[1:], strict=False)}
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)\d\d\1\d\d|\d\d([-/.]?)\d\d\2(?:19|20)\d\d|(?:19|20)\d\d)")
-_REPEAT = re.compile(r"(.{1,8}?)\1+")
+#: Characters of the longest unit whose repetition is looked for.
+_LONGEST_UNIT = 8
 _BRUTE_FORCE = 1.0  # ten guesses a character
 
 
-def _segments(value: str, start: int) -> list[tuple[int, float]]:
+def _run_ends(value: str, low: str) -> tuple[list[int], dict[int, list[int]]]:
+    """Where the keyboard walk from each position ends, and each repetition by length of its unit.
+
+    Filled from the back, so that even a value that is one long run takes linear time.
+    """
+    n = len(value)
+    walks = list(range(1, n + 1))
+    repeats = {unit: [n] * n for unit in range(1, min(_LONGEST_UNIT, n) + 1)}
+    for i in range(n - 2, -1, -1):
+        if (low[i], low[i + 1]) in _NEXT:
+            walks[i] = walks[i + 1]
+        for unit, ends in repeats.items():
+            if i + unit < n:
+                ends[i] = ends[i + 1] if value[i] == value[i + unit] else i + unit
+    return walks, repeats
+
+
+def _segments(value: str, low: str, start: int, walks: list[int], repeats: dict[int, list[int]]) -> list[tuple[int, float]]:
     """(end, log10 of guesses) of the guessable segments that begin at ``start``."""
-    low, found = value.lower(), []
+    found = []
     for end in range(start + 2, min(len(value), start + _LONGEST) + 1):
         part = low[start:end]
         rank = _RANKS.get(part) or _RANKS.get(part.translate(_LEET))
@@ -59,22 +77,24 @@ def _segments(value: str, start: int) -> list[tuple[int, float]]:
             found.append((end, math.log10(rank * variants + 1)))
     if date := _DATE.match(value, start):
         found.append((date.end(), math.log10(150 * (366 if date.end() - start > 4 else 1))))
-    if same := _REPEAT.match(value, start):
-        found.append((same.end(), _BRUTE_FORCE * len(same[1]) + math.log10((same.end() - start) / len(same[1]))))
-    end = start + 1
-    while end < len(low) and (low[end - 1], low[end]) in _NEXT:
-        end += 1
-    if end - start >= 3:
-        found.append((end, math.log10(50 * (end - start))))
+    for unit, ends in repeats.items():
+        times = (ends[start] - start) // unit
+        if times > 1:
+            found.append((start + times * unit, _BRUTE_FORCE * unit + math.log10(times)))
+            break
+    if walks[start] - start >= 3:
+        found.append((walks[start], math.log10(50 * (walks[start] - start))))
     return found
 
 
 def log10_guesses(value: str) -> float:
     """Guesses for the cheapest segmentation of ``value``, as a power of ten."""
     best = [0.0] + [math.inf] * len(value)
+    low = value.lower() if len(value.lower()) == len(value) else value
+    walks, repeats = _run_ends(value, low)
     for start in range(len(value)):
         best[start + 1] = min(best[start + 1], best[start] + _BRUTE_FORCE)
-        for end, cost in _segments(value, start):
+        for end, cost in _segments(value, low, start, walks, repeats):
             best[end] = min(best[end], best[start] + cost)
     return best[-1]
 
