@@ -1,78 +1,56 @@
-"""Join strategies whose choice depends on a checked size."""
+"""Matching of requests against a large table by conditions other than equality."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest request side broadcast to every task of a theta join.
+from hireflow.sources.tables import spread
+
+# Largest request side that is broadcast to every task, in rows and in characters.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_CHARS = 64_000_000
 
 
-def theta_join(small: DataFrame, big: DataFrame, cond: Column, how: str = "inner",
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Non-equi join of a request-like side to a large table.
+def theta_join(small: DataFrame, big: DataFrame, cond: Column, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+               max_broadcast_chars: int = MAX_BROADCAST_CHARS) -> DataFrame:
+    """Inner non-equi join of a request-like side to a large table.
 
-    When the small side's row count is within ``max_broadcast_rows`` it is
-    broadcast to every task of the large side (a broadcast nested loop join
-    with no shuffle of the large table).  Beyond that bound the small side
-    is split into blocks and the large side is replicated once per block, so
-    each task still holds only one block of the small side in memory.
+    A small side within both limits is broadcast to every task of the large
+    side, which isn't shuffled.  Beyond them the small side is split into
+    blocks within the limits and each row of the large side meets every block;
+    the rows of one block are spread over as many tasks as the session has
+    shuffle partitions.
     """
-    from hireflow.sources.tables import spread
     big = spread(big)
-    n = small.count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(small), cond, how)
-    blocks = math.ceil(n / max_broadcast_rows)
-    s = small.withColumn("_blk", F.pmod(F.xxhash64(*small.columns), F.lit(blocks)))
-    b = big.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return b.join(s, (b["_blk"] == s["_blk"]) & cond, how).drop("_blk")
-
-
-# Fractions of the newest rows searched first by ``newest_matches``.
-TIER_FRACTIONS = [0.01, 0.1]
-
-
-def newest_matches(small: DataFrame, key: str, big: DataFrame, cond: Column, k: int,
-                   time_col: str = "created_at", id_col: str = "id",
-                   fractions: list[float] | None = None) -> DataFrame:
-    """The k newest rows of ``big`` matching ``cond`` per ``key`` of ``small``: (key, rank, id).
-
-    Matching is a theta join, but it is tried on the newest slice of ``big``
-    first: a key that finds k matches among rows at or after a time
-    threshold already has its exact answer (every row outside the slice is
-    older), so only the keys still short of k move on to the next, larger
-    slice.  The thresholds are approximate quantiles of ``time_col``; the
-    last slice is the whole table, so the result is exact for every key.
+    rows, chars = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))).first()
+    blocks = max(math.ceil(rows / max_broadcast_rows), math.ceil(chars / max_broadcast_chars))
+    if blocks <= 1:
+        return big.join(F.broadcast(small), cond)
+    parts = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = (small.withColumn("_block", F.pmod(F.xxhash64(*small.columns), F.lit(blocks)))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    b = (big.withColumn("_part", F.pmod(F.xxhash64(*big.columns), F.lit(parts)).cast("int"))
+            .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
+    return b.join(s, ["_block", "_part"]).where(cond).drop("_block", "_part")
+
+
+def newest_matches(patterns: DataFrame, key: list[str], big: DataFrame, cond: Column, k: int,
+                   time_col: str = "created_at", id_col: str = "id") -> DataFrame:
+    """The k newest rows of ``big`` that match each row of ``patterns``: (key, id, time).
+
+    One pass over ``big``: every task keeps k rows per pattern before the
+    shuffle, so a pattern that matches most of the table stays cheap.
     """
-    from hireflow.sources.sinks import materialize
-    from pyspark.sql.window import Window
+    newest = Window.partitionBy(*key).orderBy(F.col(time_col).desc(), F.col(id_col))
+    return (theta_join(patterns, big, cond).select(*key, id_col, time_col)
+            .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= k).drop("_rank"))
+
 
-    fr = fractions or TIER_FRACTIONS
-    micros = F.unix_micros(F.col(time_col).cast("timestamp")).cast("double")
-    probs = [1.0 - f for f in fr]
-    qs = big.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001)
-    thresholds = sorted({q for q in qs if q is not None}, reverse=True)
-    w = Window.partitionBy(key).orderBy(F.col(time_col).desc(), F.col(id_col).asc())
-    remaining = small
-    parts = []
-    for thr in thresholds + [None]:
-        tier = big if thr is None else big.filter(micros >= F.lit(thr))
-        matched = theta_join(remaining, tier, cond).select(key, id_col, time_col)
-        top = materialize(matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                          .select(key, "rank", id_col))
-        if thr is None:
-            parts.append(top)
-            break
-        done = top.filter(F.col("rank") == k).select(key)
-        parts.append(top.join(done, key, "left_semi"))
-        remaining = materialize(remaining.join(done, key, "left_anti"))
-        if remaining.isEmpty():
-            break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def merge_newest(lists: DataFrame, key: list[str], k: int, time_col: str = "created_at", id_col: str = "id") -> DataFrame:
+    """One list (key, rank, id) of the k newest distinct rows from several newest-k lists per key."""
+    newest = Window.partitionBy(*key).orderBy(F.col(time_col).desc(), F.col(id_col))
+    return (lists.select(*key, id_col, time_col).distinct().withColumn("rank", F.row_number().over(newest))
+                 .where(F.col("rank") <= k).select(*key, F.col("rank").cast("int").alias("rank"), id_col))

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from hireflow.functions import variant as V
 from hireflow.functions.ids import md5_uuid
 from hireflow.functions.numeric import round_half_up
-from hireflow.operators.joins import newest_matches, theta_join
+from hireflow.operators.joins import merge_newest, newest_matches
 from hireflow.operators.search import _max_position, ilike_contains
 from hireflow.sources.sinks import materialize
 from hireflow.operators.vectors import (DEFAULT_MODEL, cosine_topk, cosine_topk_approx, score6,
@@ -40,11 +40,10 @@ def related_postings(catalog: DataFrame, vectors: DataFrame, k: int = 5,
 
 
 def related_postings_approx(catalog: DataFrame, vectors: DataFrame, k: int = 5,
-                            model: str = DEFAULT_MODEL, tables: int = 16, bits: int = 5) -> DataFrame:
-    """Approximate related postings: LSH candidates with exact cosine rerank."""
+                            model: str = DEFAULT_MODEL) -> DataFrame:
+    """Approximate related postings: searched in the cells nearest to each posting."""
     items = posting_vectors(catalog, vectors, model)
-    top = cosine_topk_approx(items.select(F.col("iid").alias("qid"), "vec"), items, k,
-                             tables=tables, bits=bits, exclude_self=True)
+    top = cosine_topk_approx(items.select(F.col("iid").alias("qid"), "vec"), items, k, exclude_self=True)
     return _related_rows(top)
 
 
@@ -104,13 +103,12 @@ def vector_search(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
 
 
 def vector_search_ann(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
-                      model: str = DEFAULT_MODEL, tables: int = 16, bits: int = 5) -> DataFrame:
+                      model: str = DEFAULT_MODEL) -> DataFrame:
     """Approximate cosine top-k per semantic request (no filters)."""
     req = requests.filter(F.col("kind") == "semantic").withColumn("k", F.coalesce("k", F.lit(10)))
     max_k = _max_position(req, F.col("k"))
     q = request_vectors(req, vectors, model)
-    top = cosine_topk_approx(q, posting_vectors(catalog, vectors, model), max(max_k, 1),
-                             tables=tables, bits=bits)
+    top = cosine_topk_approx(q, posting_vectors(catalog, vectors, model), max(max_k, 1))
     ks = req.select(F.col("request_id").cast("string").alias("qid"), "k")
     return (top.join(ks, "qid").filter(F.col("rank") <= F.col("k"))
             .select(F.col("qid").cast("long").alias("request_id"), F.col("rank").cast("int").alias("rank"),
@@ -162,33 +160,31 @@ def similar_postings(requests: DataFrame, catalog: DataFrame, vectors: DataFrame
             .orderBy("request_id", "rank"))
 
 
-PROFILE_COLUMNS = ["job_type", "region", "career_type"]
+#: Survey columns and the catalog column that each is looked for in.
+CRITERIA = {"job_type": "job_type", "region": "location", "career_type": "career_type"}
 
 
 def rule_recommendations(surveys: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Newest k postings matching any of the survey's job type, region or career type.
 
-    Distinct survey profiles (not users) meet the catalog in a size-checked
-    theta join; each profile keeps its k newest matches map-side; users then
-    join their profile's list.
+    Each distinct value meets the catalog once and keeps its k newest
+    matches; the k newest of a user's at most three lists are the user's own.
+    Without criteria the newest postings overall are taken.
     """
-    def present(c: str) -> Column:
-        return F.col(c).isNotNull() & (F.col(c) != "")
-
-    profiles = surveys.select(*[F.col(c).alias(f"p_{c}") for c in PROFILE_COLUMNS]).distinct()
-    cat = catalog.select("id", "job_type", "location", "career_type", "created_at")
-    any_criteria = present("p_job_type") | present("p_region") | present("p_career_type")
-    hit = (F.coalesce(present("p_job_type") & ilike_contains(F.col("job_type"), F.col("p_job_type")), F.lit(False))
-           | F.coalesce(present("p_region") & ilike_contains(F.col("location"), F.col("p_region")), F.lit(False))
-           | F.coalesce(present("p_career_type") & ilike_contains(F.col("career_type"), F.col("p_career_type")),
-                        F.lit(False)))
-    pkey = F.concat_ws("\u0001", *[F.coalesce(F.col(f"p_{c}"), F.lit("\u0000")) for c in PROFILE_COLUMNS])
-    top = newest_matches(profiles.withColumn("pkey", pkey), "pkey", cat, ~any_criteria | hit, k) \
-        .select("pkey", "rank", F.col("id").alias("job_id"))
-    ukey = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in PROFILE_COLUMNS])
-    users = surveys.select("user_id", ukey.alias("pkey"))
-    return (users.join(top, "pkey").select("user_id", F.col("rank").cast("int").alias("rank"), "job_id")
-            .orderBy("user_id", "rank"))
+    given = F.filter(F.array(*[F.struct(F.lit(c).alias("criterion"), F.col(c).alias("value")) for c in CRITERIA]),
+                     lambda x: x["value"] != "")
+    anything = F.array(F.struct(F.lit("").alias("criterion"), F.lit("").alias("value")))
+    wanted = (surveys.withColumn("_survey", F.monotonically_increasing_id())
+                     .select("_survey", "user_id", F.explode(F.when(F.size(given) > 0, given).otherwise(anything)).alias("w"))
+                     .select("_survey", "user_id", "w.*"))
+    hit = F.col("criterion") == ""
+    for criterion, column in CRITERIA.items():
+        hit |= (F.col("criterion") == criterion) & F.coalesce(ilike_contains(F.col(column), F.col("value")), F.lit(False))
+    value = ["criterion", "value"]
+    cat = catalog.select("id", *CRITERIA.values(), "created_at")
+    newest = newest_matches(wanted.select(value).distinct(), value, cat, hit, k)
+    return (merge_newest(wanted.join(newest, value), ["_survey", "user_id"], k)
+            .select("user_id", "rank", F.col("id").alias("job_id")).orderBy("user_id", "rank"))
 
 
 def general_recommendations(surveys: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int = 10,

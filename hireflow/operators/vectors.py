@@ -10,9 +10,9 @@ one task stays bounded however large the tables grow.  When the query side
 fits in one block (a checked row count) it is broadcast instead, and every
 item partition is scored where it lies without any shuffle of the items.
 
-Approximate top-k (for corpora too large for the quadratic exact search)
-assigns items and queries to random-hyperplane buckets over several hash
-tables and only scores pairs that share a bucket, then reranks exactly.
+Approximate top-k, for corpora too large for the quadratic exact search,
+groups the items into cells of similar vectors and scores each query against
+the items of its nearest cells only.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hireflow.functions.numeric import round_half_up
+from hireflow.sources.sinks import materialize
 
 DIM = 64
 DEFAULT_MODEL = "enc-mini-64"
@@ -56,6 +60,7 @@ def _topk_block(k: int, exclude_self: bool):
     def run(key, q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if q.empty or it.empty:
             return pd.DataFrame({"qid": [], "iid": [], "score": []})
+        it = it.sort_values("iid")
         qm = np.vstack(q["vec"].to_numpy()).astype(np.float64)
         im = np.vstack(it["vec"].to_numpy()).astype(np.float64)
         qn = np.linalg.norm(qm, axis=1)
@@ -67,9 +72,14 @@ def _topk_block(k: int, exclude_self: bool):
             same = qids[:, None] == iids[None, :]
             scores = np.where(same, -np.inf, scores)
         kk = min(k, scores.shape[1])
-        # keep everything tied with the k-th best so ties can be settled by id later
-        kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
-        keep = scores >= kth[:, None]
+        kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1:kk]
+        keep = scores >= kth
+        crowded = np.flatnonzero(keep.sum(axis=1) > kk)  # more items tie with the k-th best than fit: smallest ids win
+        if len(crowded):
+            part, best = scores[crowded], kth[crowded]
+            tied = part == best
+            room = kk - (part > best).sum(axis=1, keepdims=True)
+            keep[crowded] = (part > best) | (tied & (tied.cumsum(axis=1) <= room))
         if exclude_self:
             keep &= np.isfinite(scores)
         rows, cols = np.nonzero(keep)
@@ -145,76 +155,75 @@ def _blocked_topk(q: DataFrame, it: DataFrame, nq: int, ni: int, kmax: int, excl
     return _rank(cand, kmax)
 
 
-def cosine_topk_bruteforce(queries: pd.DataFrame, items: pd.DataFrame, k: int,
-                           exclude_self: bool = False) -> pd.DataFrame:
-    """Brute-force top-k on small pandas frames, one pair at a time (for tests)."""
-    rows = []
-    for _, qr in queries.iterrows():
-        qv = np.asarray(qr["vec"], dtype=np.float64)
-        scored = []
-        for _, ir in items.iterrows():
-            if exclude_self and ir["iid"] == qr["qid"]:
-                continue
-            iv = np.asarray(ir["vec"], dtype=np.float64)
-            cos = (qv @ iv) / (np.linalg.norm(qv) * np.linalg.norm(iv))
-            scored.append((-round(float(cos), SCORE_DECIMALS), ir["iid"]))
-        scored.sort()
-        for r, (s, iid) in enumerate(scored[:k], 1):
-            rows.append((qr["qid"], iid, -s, r))
-    return pd.DataFrame(rows, columns=["qid", "iid", "score", "rank"])
+# ------------------------------------------------------------------ approximate
 
 
-# ------------------------------------------------------------------ approximate
+#: Vectors that the cells are fitted on, at most, and the most cells there are.
+CELL_SAMPLE = 200_000
+MAX_CELLS = 4096
 
 
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((tables, bits, dim))
+def cell_plan(items: int) -> tuple[int, int]:
+    """(cells, cells searched per query) for a number of items.
 
+    The cells grow with the root of the items and the searched ones with the
+    root of the cells, so the share of items that a query meets keeps falling.
+    """
+    cells = max(1, min(MAX_CELLS, math.isqrt(items)))
+    return cells, min(cells, math.ceil(1.35 * math.sqrt(cells)))
 
-def _bucket_fn(planes: np.ndarray, id_col: str):
-    tables, bits, _ = planes.shape
-    weights = (1 << np.arange(bits)).astype(np.int64)
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            m = np.vstack(pdf["vec"].to_numpy()).astype(np.float64)
-            out_ids, out_t, out_b = [], [], []
-            for t in range(tables):
-                sig = ((m @ planes[t].T) > 0).astype(np.int64) @ weights
-                out_ids.append(pdf[id_col].to_numpy())
-                out_t.append(np.full(len(pdf), t, dtype=np.int32))
-                out_b.append(sig)
-            yield pd.DataFrame({id_col: np.concatenate(out_ids), "tbl": np.concatenate(out_t),
-                                "bucket": np.concatenate(out_b)})
-    return run
+def _cell_centres(items: DataFrame, n: int, cells: int) -> np.ndarray:
+    """Unit vectors at the middle of each cell, by k-means over a sample chosen by hash."""
+    keep = F.pmod(F.xxhash64("iid"), F.lit(1_000_000)) < math.ceil(1_000_000 * min(1.0, CELL_SAMPLE / n))
+    sample = items.where(keep).select(array_to_vector("vec").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=cells, maxIter=8, initSteps=1, seed=42, distanceMeasure="cosine").fit(sample)
+    sample.unpersist()
+    centres = np.array(model.clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
-def cosine_topk_approx(queries: DataFrame, items: DataFrame, k: int, *, tables: int = 12,
-                       bits: int = 6, seed: int = 42, exclude_self: bool = False,
-                       dim: int = DIM) -> DataFrame:
-    """Approximate cosine top-k: random-hyperplane LSH candidates, exact rerank.
+def _nearest_cells(rows: DataFrame, id_col: str, centres: np.ndarray, count: int) -> DataFrame:
+    """One row (id, vec, cell) for each of the ``count`` nearest cells of a vector."""
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        near = np.stack(vectors.to_numpy()).astype(np.float64) @ centres.T
+        return pd.Series(list(np.argpartition(-near, min(count, len(centres)) - 1, axis=1)[:, :count].astype(np.int32)))
 
-    Each vector gets one ``bits``-bit signature per hash table; a query is
-    scored only against items sharing a signature in some table.  Returned
-    scores are exact cosines of the returned pairs.
+    return rows.select(id_col, "vec", F.explode(nearest("vec")).alias("cell"))
+
+
+def cosine_topk_approx(queries: DataFrame, items: DataFrame, k: int, *, exclude_self: bool = False,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Approximate cosine top-k: (qid, iid, score, rank) with exact scores, ties by item id.
+
+    Items lie in their nearest cell.  Each cell is scored with one matrix
+    product per block of at most about ``block_rows`` queries and items, so a
+    crowded cell is shared by several tasks, and only the k best of a block
+    leave its task.
     """
-    planes = _hyperplanes(dim, tables, bits, seed)
-    qb = queries.select(F.col("qid").cast("string").alias("qid"), "vec").mapInPandas(
-        _bucket_fn(planes, "qid"), "qid STRING, tbl INT, bucket LONG")
-    ib = items.select(F.col("iid").cast("string").alias("iid"), "vec").mapInPandas(
-        _bucket_fn(planes, "iid"), "iid STRING, tbl INT, bucket LONG")
-    pairs = qb.join(ib, ["tbl", "bucket"]).select("qid", "iid").distinct()
-    if exclude_self:
-        pairs = pairs.filter(F.col("qid") != F.col("iid"))
-    qv = queries.select(F.col("qid").cast("string").alias("qid"), F.col("vec").alias("qv"))
-    iv = items.select(F.col("iid").cast("string").alias("iid"), F.col("vec").alias("iv"))
-    scored = pairs.join(qv, "qid").join(iv, "iid").select(
-        "qid", "iid", F.round(cosine(F.col("qv"), F.col("iv")), SCORE_DECIMALS).alias("score"))
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    q = queries.select(F.col("qid").cast("string").alias("qid"), "vec")
+    it = items.select(F.col("iid").cast("string").alias("iid"), F.col("vec").alias("vec"))
+    n = it.count()
+    if n == 0:
+        return q.sparkSession.createDataFrame([], "qid STRING, iid STRING, score DOUBLE, rank INT")
+    cells, searched = cell_plan(n)
+    centres = _cell_centres(it, n, cells)
+    q = materialize(_nearest_cells(q, "qid", centres, searched))
+    it = materialize(_nearest_cells(it, "iid", centres, 1))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+
+    sizes = F.broadcast(blocks(q, "q_blocks").join(blocks(it, "i_blocks"), "cell"))  # at most MAX_CELLS rows
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    one = lambda id_col, count: F.pmod(F.xxhash64(id_col), F.col(count))
+    key = ["cell", "qb", "ib"]
+    qs = q.join(sizes, "cell").withColumn("qb", one("qid", "q_blocks")).withColumn("ib", every("i_blocks"))
+    its = it.join(sizes, "cell").withColumn("ib", one("iid", "i_blocks")).withColumn("qb", every("q_blocks"))
+    found = (qs.select(*key, "qid", "vec").groupBy(key).cogroup(its.select(*key, "iid", "vec").groupBy(key))
+               .applyInPandas(_topk_block(k, exclude_self), _CAND_SCHEMA))
+    return _rank(found, k)
 
 
 def cosine(a: Column, b: Column) -> Column:

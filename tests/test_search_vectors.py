@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hireflow.operators import recommend, search, vectors
+from hireflow.operators import joins, recommend, search, vectors
 from hireflow.plans import recommend as recommend_jobs
 from hireflow.plans import search as search_jobs
 from hireflow.sources.schemas import JOB_CATALOG
+from hireflow.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
 SQL_CASES = [
@@ -34,6 +35,25 @@ def test_matches_sql(spark, sf001, odd, job, sql):
         assert_same_rows(job(spark, folder), folder, sql)
 
 
+def cosine_topk_bruteforce(queries: pd.DataFrame, items: pd.DataFrame, k: int,
+                           exclude_self: bool = False) -> pd.DataFrame:
+    """Brute-force top-k on small pandas frames, one pair at a time."""
+    rows = []
+    for _, qr in queries.iterrows():
+        qv = np.asarray(qr["vec"], dtype=np.float64)
+        scored = []
+        for _, ir in items.iterrows():
+            if exclude_self and ir["iid"] == qr["qid"]:
+                continue
+            iv = np.asarray(ir["vec"], dtype=np.float64)
+            cos = (qv @ iv) / (np.linalg.norm(qv) * np.linalg.norm(iv))
+            scored.append((-round(float(cos), vectors.SCORE_DECIMALS), ir["iid"]))
+        scored.sort()
+        for r, (s, iid) in enumerate(scored[:k], 1):
+            rows.append((qr["qid"], iid, -s, r))
+    return pd.DataFrame(rows, columns=["qid", "iid", "score", "rank"])
+
+
 def _vec_frames(spark, n_q, n_i, dim=8, seed=1, ties=True):
     rng = np.random.default_rng(seed)
     items = rng.standard_normal((n_i, dim))
@@ -52,7 +72,7 @@ def test_cosine_topk_equals_bruteforce(spark, block_rows):
     q = spark.createDataFrame(qdf, "qid STRING, vec ARRAY<DOUBLE>")
     it = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
     got = vectors.cosine_topk(q, it, 5, block_rows=block_rows).toPandas()
-    exp = vectors.cosine_topk_bruteforce(qdf, idf, 5)
+    exp = cosine_topk_bruteforce(qdf, idf, 5)
     g = got.sort_values(["qid", "rank"]).reset_index(drop=True)
     e = exp.sort_values(["qid", "rank"]).reset_index(drop=True)
     assert list(g["iid"]) == list(e["iid"])
@@ -64,23 +84,46 @@ def test_self_join_excludes_self(spark):
     it = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
     got = vectors.cosine_topk(it.select(F.col("iid").alias("qid"), "vec"), it, 3, exclude_self=True,
                               block_rows=9).toPandas()
-    exp = vectors.cosine_topk_bruteforce(idf.rename(columns={"iid": "qid"}), idf, 3, exclude_self=True)
+    exp = cosine_topk_bruteforce(idf.rename(columns={"iid": "qid"}), idf, 3, exclude_self=True)
     assert (got["qid"] != got["iid"]).all()
     g = got.sort_values(["qid", "rank"])["iid"].tolist()
     assert g == exp.sort_values(["qid", "rank"])["iid"].tolist()
 
 
-def test_lsh_recall(spark):
+def test_cell_search_recall(spark):
     qdf, idf = _vec_frames(spark, 50, 400, dim=16, seed=3, ties=False)
     q = spark.createDataFrame(qdf, "qid STRING, vec ARRAY<DOUBLE>")
     it = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
-    approx = vectors.cosine_topk_approx(q, it, 5, tables=16, bits=5, dim=16).toPandas()
-    exact = vectors.cosine_topk_bruteforce(qdf, idf, 5)
+    approx = vectors.cosine_topk_approx(q, it, 5, block_rows=50).toPandas()
+    exact = cosine_topk_bruteforce(qdf, idf, 5)
     hits = sum(len(set(approx[approx.qid == qid].iid) & set(grp.iid)) for qid, grp in exact.groupby("qid"))
     assert hits / (5 * len(qdf)) >= 0.9
     assert approx.groupby("qid").iid.nunique().eq(approx.groupby("qid").size()).all()
 
 
+def test_share_of_compared_items_falls_with_their_number():
+    plans = [vectors.cell_plan(n) for n in (300, 3_000, 100_000, 10_000_000)]
+    shares = [searched / cells for cells, searched in plans]
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.05
+    assert vectors.cell_plan(1) == (1, 1)
+
+
+def test_equal_vectors_leave_only_the_smallest_ids(spark):
+    it = spark.range(500).selectExpr("lpad(id, 3, '0') AS iid", "array(1.0D, 2.0D) AS vec")
+    q = spark.createDataFrame([("q", [2.0, 4.0])], "qid STRING, vec ARRAY<DOUBLE>")
+    for search_items in (vectors.cosine_topk, vectors.cosine_topk_approx):
+        assert [r.iid for r in search_items(q, it, 3).orderBy("rank").collect()] == ["000", "001", "002"]
+
+
+def test_approximate_request_search_recall(spark, sf001):
+    requests, catalog, stored = (read_table(spark, sf001, t) for t in ("search_requests", "job_catalog", "text_vectors"))
+    exact = recommend.vector_search(requests, catalog, stored, post_filter=False).toPandas()
+    found = recommend.vector_search_ann(requests, catalog, stored).toPandas()
+    assert not found.duplicated(["request_id", "job_id"]).any()
+    both = exact.merge(found, on=["request_id", "job_id"]).groupby("request_id").size()
+    assert (both.reindex(exact.request_id.unique(), fill_value=0) / exact.groupby("request_id").size()).mean() >= 0.9
+
+
 def test_related_postings_rules(spark, sf001):
     rel = recommend_jobs.similarity_refresh_job(spark, sf001).toPandas()
     assert (rel["similarity_score"] > 0).all() and (rel["job_id"] != rel["related_job_id"]).all()
@@ -96,6 +139,16 @@ def test_related_approx_recall(spark, sf001):
     assert len(pairs & got) / len(pairs) >= 0.9
 
 
+def test_large_request_side_is_split_into_blocks(spark):
+    small = spark.range(40).select(F.col("id").cast("string").alias("word"))
+    big = spark.range(200).select(F.col("id").cast("string").alias("text"))
+    cond = F.contains("text", "word")
+    whole = {tuple(r) for r in joins.theta_join(small, big, cond).select("word", "text").collect()}
+    for limits in ({"max_broadcast_rows": 7}, {"max_broadcast_chars": 100}):
+        got = joins.theta_join(small, big, cond, **limits).select("word", "text").collect()
+        assert len(got) == len(whole) and {tuple(r) for r in got} == whole
+
+
 TOKEN = re.compile(r"[^\W_]+")
 
 
