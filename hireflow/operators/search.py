@@ -213,40 +213,59 @@ def _idf(n: Column, df: Column) -> Column:
 def bm25(requests: DataFrame, docs: DataFrame, k: Column, max_k: int) -> DataFrame:
     """BM25 top-k per request over docs (id, title, company, description, requirements, search_text).
 
-    ``requests`` has (request_id, keyword) plus the per-request ``k`` column.
-    Each text field is scored with k1 = 1.2 and b = 0.75 against its own
-    statistics; company matches only the whole keyword; the best boosted
-    field is the score.  Returns (request_id, rank, job_id, score).
+    For documents without a stored index; ``bm25_indexed`` describes the rest.
     """
     toks = F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks"))
                      for f in BM25_TEXT_FIELDS])
     fields = (docs.select(F.col("id").alias("doc_id"), F.explode(toks).alias("p"))
               .select("doc_id", F.col("p.field").alias("field"), F.col("p.toks").alias("toks"))
-              .withColumn("len", F.size("toks")).filter(F.col("len") > 0))
+              .withColumn("length", F.size("toks")).filter(F.col("length") > 0))
     # corpus statistics per field come from token counts alone (no shuffle of tokens)
-    field_stats = fields.groupBy("field").agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avgdl"))
-    req = requests.select("request_id", "keyword", k.alias("_k"))
-    qterms = _request_terms(req)
+    field_stats = fields.groupBy("field").agg(F.count(F.lit(1)).alias("N"), F.avg("length").alias("avgdl"))
     # only occurrences of terms some request asks for are shuffled
-    wanted = qterms.select("term").distinct()
-    postings = (fields.select("doc_id", "field", "len", F.explode("toks").alias("term"))
+    wanted = _request_terms(requests).select("term").distinct()
+    postings = (fields.select("doc_id", "field", "length", F.explode("toks").alias("term"))
                 .join(wanted, "term", "left_semi")
-                .groupBy("field", "term", "doc_id", "len").agg(F.count(F.lit(1)).alias("tf")))
+                .groupBy("field", "term", "doc_id", "length").agg(F.count(F.lit(1)).alias("tf")))
+    companies = (docs.filter(F.col("company").isNotNull() & (F.col("company") != ""))
+                 .select("company", F.col("id").alias("doc_id")))
+    return _bm25_ranked(requests, postings, field_stats, companies, k, max_k)
+
+
+def bm25_indexed(requests: DataFrame, index: DataFrame, k: Column, max_k: int) -> DataFrame:
+    """BM25 top-k per request over the rows of ``term_index``: (request_id, rank, job_id, score).
+
+    ``requests`` has (request_id, keyword) plus the per-request ``k`` column.
+    Each text field is scored with k1 = 1.2 and b = 0.75 against its own
+    statistics; company matches only the whole keyword; the best boosted
+    field is the score.
+    """
+    postings = index.filter(F.col("field").isin(*BM25_TEXT_FIELDS))
+    # the shares tf / length of a document's terms add up to 1, so their sum counts the documents
+    docs = F.round(F.sum(F.col("tf") / F.col("length")))
+    field_stats = postings.groupBy("field").agg(docs.alias("N"), (F.sum("tf") / docs).alias("avgdl"))
+    companies = index.filter("field = 'company'").select(F.col("term").alias("company"), "doc_id")
+    asked = postings.join(_request_terms(requests).select("term").distinct(), "term", "left_semi")
+    return _bm25_ranked(requests, asked, field_stats, companies, k, max_k)
+
+
+def _bm25_ranked(requests: DataFrame, postings: DataFrame, field_stats: DataFrame, companies: DataFrame,
+                 k: Column, max_k: int) -> DataFrame:
+    req = requests.select("request_id", "keyword", k.alias("_k"))
+    qterms = _request_terms(req)
     term_df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     scored = (qterms.join(postings, "term").join(term_df, ["field", "term"])
               .join(F.broadcast(field_stats), "field")
               .withColumn("s", F.col("qtf") * _idf(F.col("N"), F.col("df"))
                           * F.col("tf") * (K1 + 1)
-                          / (F.col("tf") + K1 * (1 - B + B * F.col("len") / F.col("avgdl"))))
+                          / (F.col("tf") + K1 * (1 - B + B * F.col("length") / F.col("avgdl"))))
               .groupBy("request_id", "doc_id", "field").agg(F.sum("s").alias("fs")))
     boosts = F.create_map(*[x for f, w in BM25_TEXT_FIELDS.items() for x in (F.lit(f), F.lit(w))])
     text_best = scored.select("request_id", "doc_id", (F.col("fs") * boosts[F.col("field")]).alias("s"))
-    with_company = docs.filter(F.col("company").isNotNull() & (F.col("company") != ""))
-    n_company = with_company.agg(F.count(F.lit(1)).alias("Nc"))
-    company_df = with_company.groupBy("company").agg(F.count(F.lit(1)).alias("dfc"))
+    n_company = companies.agg(F.count(F.lit(1)).alias("Nc"))
+    company_df = companies.groupBy("company").agg(F.count(F.lit(1)).alias("dfc"))
     company_best = (req.select("request_id", F.col("keyword").alias("company"))
-                    .join(company_df, "company").crossJoin(n_company)
-                    .join(with_company.select("company", F.col("id").alias("doc_id")), "company")
+                    .join(company_df, "company").crossJoin(n_company).join(companies, "company")
                     .select("request_id", "doc_id",
                             (F.lit(COMPANY_BOOST) * _idf(F.col("Nc"), F.col("dfc"))).alias("s")))
     best = (text_best.unionByName(company_best).groupBy("request_id", "doc_id")
@@ -259,23 +278,17 @@ def bm25(requests: DataFrame, docs: DataFrame, k: Column, max_k: int) -> DataFra
                     F.col("doc_id").alias("job_id"), "score"))
 
 
-def catalog_docs(catalog: DataFrame) -> DataFrame:
-    """BM25 documents of the catalog: the searchable fields plus the index text."""
-    return spread(catalog).select("id", "title", "company", "description", "requirements",
-                                  search_text_column().alias("search_text"))
-
-
 def eval_requests(requests: DataFrame) -> DataFrame:
     return requests.filter((F.col("kind") == "eval") & F.col("keyword").isNotNull() & (F.col("keyword") != ""))
 
 
-def bm25_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def bm25_search(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Relevance top-k for evaluation requests (k from the request, 10 when NULL)."""
     req = eval_requests(requests).withColumn("k", F.coalesce("k", F.lit(10)))
     max_k = _max_position(req, F.col("k"))
     if max_k <= 0:
         return req.sparkSession.createDataFrame([], "request_id BIGINT, rank INT, job_id STRING, score DOUBLE")
-    return bm25(req, catalog_docs(catalog), F.col("k"), max_k).orderBy("request_id", "rank")
+    return bm25_indexed(req, index, F.col("k"), max_k).orderBy("request_id", "rank")
 
 
 def _sql_contains(col: str, param: str) -> str:

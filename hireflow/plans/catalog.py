@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import merge, postings, search
+from hireflow.operators import merge, postings
 from hireflow.plans.base import out_path, publish_report, table
+from hireflow.plans.search import store_search_index
 from hireflow.sources import jsonl
 from hireflow.sources.schemas import JOB_CATALOG
 from hireflow.sources.sinks import materialize, read_versioned, write_versioned
@@ -121,6 +122,5 @@ def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     write_versioned(merged, out_path(spark, "tables", "job_catalog"))
     indexed = merge.last_per_key(normalized.filter("_posting").drop("_posting"), ["id"], order).drop(*order)
     docs = materialize(postings.stamp_catalog(indexed, as_of))
-    write_versioned(search.search_documents(docs), out_path(spark, "tables", "search_documents"))
-    write_versioned(search.term_index(docs), out_path(spark, "tables", "term_index"))
+    store_search_index(spark, docs)
     return counts

@@ -8,22 +8,48 @@ from pyspark.sql import functions as F
 from hireflow.operators import facets, merge, recommend, search
 from hireflow.plans.base import out_path, table
 from hireflow.sources.sinks import materialize, read_versioned, write_versioned
+from hireflow.sources.tables import table_version
 
 
 def term_index(spark: SparkSession, root: str) -> DataFrame:
     return search.term_index(table(spark, root, "job_catalog"))
 
 
+def store_search_index(spark: SparkSession, postings: DataFrame) -> None:
+    """Put postings into the search index: documents and terms of their ids are replaced whole, others stay."""
+    ids = postings.select(F.col("id").alias("doc_id")).distinct()
+    terms_root, docs_root = (out_path(spark, "tables", name) for name in ("term_index", "search_documents"))
+    terms, docs = search.term_index(postings), search.search_documents(postings)
+    old_terms, old_docs = read_versioned(spark, terms_root), read_versioned(spark, docs_root)
+    if old_terms is not None:
+        terms = old_terms.join(ids, "doc_id", "left_anti").unionByName(terms)
+    if old_docs is not None:
+        docs = merge.replace_by_key(old_docs, docs, ["id"])
+    write_versioned(terms, terms_root)
+    write_versioned(docs, docs_root)
+
+
 def search_index_build(spark: SparkSession, root: str) -> DataFrame:
-    """Index the catalog: documents replace older ones by id; the term index is written alongside."""
+    """Index the catalog and return its search documents."""
     catalog = table(spark, root, "job_catalog")
-    docs_root = out_path(spark, "tables", "search_documents_index")
-    fresh = search.search_documents(catalog)
-    previous = read_versioned(spark, docs_root)
-    docs = fresh if previous is None else merge.replace_by_key(previous, fresh, ["id"])
-    write_versioned(docs, docs_root)
-    write_versioned(search.term_index(catalog), out_path(spark, "tables", "term_index_build"))
-    return fresh
+    store_search_index(spark, catalog)
+    return search.search_documents(catalog)
+
+
+def catalog_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Term index of exactly the catalog's present rows.
+
+    The first search after a change of the catalog's files stores it, sorted
+    by term in a folder per field; later searches read it.
+    """
+    catalog = table(spark, root, "job_catalog")
+    target = out_path(spark, "tables", f"catalog_terms-{table_version(catalog)}")
+    stored = read_versioned(spark, target)
+    if stored is None:
+        by_term = search.term_index(catalog).repartitionByRange("field", "term", "doc_id").sortWithinPartitions("field", "term")
+        write_versioned(by_term, target, partition_by=["field"])
+        stored = read_versioned(spark, target)
+    return stored
 
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +57,12 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_search(spark: SparkSession, root: str) -> DataFrame:
-    catalog = table(spark, root, "job_catalog")
-    return search.keyword_search(table(spark, root, "search_requests"), catalog, search.term_index(catalog))
+    return search.keyword_search(table(spark, root, "search_requests"), table(spark, root, "job_catalog"),
+                                 catalog_terms(spark, root))
 
 
 def bm25_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.bm25_search(table(spark, root, "search_requests"), table(spark, root, "job_catalog"))
+    return search.bm25_search(table(spark, root, "search_requests"), catalog_terms(spark, root))
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +88,7 @@ def fallback_search(spark: SparkSession, root: str) -> DataFrame:
     max_k = search._max_position(rest, F.col("k"))
     out = vec
     if max_k > 0:
-        kw = search.bm25(rest, search.catalog_docs(catalog), F.col("k"), max_k).withColumn("mode", F.lit("keyword"))
+        kw = search.bm25_indexed(rest, catalog_terms(spark, root), F.col("k"), max_k).withColumn("mode", F.lit("keyword"))
         out = vec.unionByName(kw)
     return out.select("request_id", "mode", "rank", "job_id", "score").orderBy("request_id", "rank")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireflow.sources.schemas import SCHEMAS
 
@@ -37,6 +38,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def table_version(df: DataFrame) -> str:
+    """Name of a stored table's present state; it changes when files are added, removed or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.sha2(F.concat_ws(" ", F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))), 256)).first()[0][:16]
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when ``df`` has no rows; only the first row is ever fetched."""
     if df.isEmpty():

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from hireflow.operators import joins, recommend, search, vectors
 from hireflow.plans import recommend as recommend_jobs
+from hireflow.operators.postings import search_text_column
 from hireflow.plans import search as search_jobs
+from hireflow.plans.base import out_path
 from hireflow.sources.schemas import JOB_CATALOG
+from hireflow.sources.sinks import read_versioned
 from hireflow.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -208,6 +211,31 @@ def test_bm25_equals_bruteforce(spark):
         assert np.allclose(list(g.score), [s for _, s in exp])
 
 
+def test_stored_index_scores_like_the_texts(spark, sf001, odd):
+    for folder in (sf001, odd):
+        catalog = read_table(spark, folder, "job_catalog")
+        requests = search.eval_requests(read_table(spark, folder, "search_requests"))
+        texts = catalog.select("id", "title", "company", "description", "requirements",
+                               search_text_column().alias("search_text"))
+        direct = search.bm25(requests, texts, F.lit(10), 10).toPandas()
+        stored = search.bm25_indexed(requests, search_jobs.catalog_terms(spark, folder), F.lit(10), 10).toPandas()
+        both = direct.merge(stored, on=["request_id", "rank"], how="outer")
+        assert len(both) == len(direct) == len(stored) > 0
+        assert np.allclose(both.score_x, both.score_y)
+
+
+def test_index_replaces_postings_by_id(spark, sf001):
+    catalog = read_table(spark, sf001, "job_catalog").where("title IS NOT NULL")
+    first, second = (r.id for r in catalog.select("id").distinct().orderBy("id").limit(2).collect())
+    search_jobs.store_search_index(spark, catalog.where(F.col("id").isin(first, second)))
+    search_jobs.store_search_index(spark, catalog.where(F.col("id") == second).withColumn("title", F.lit("renamed")))
+    index, docs = (read_versioned(spark, out_path(spark, "tables", t)) for t in ("term_index", "search_documents"))
+    titles = {r.id: r.title for r in docs.where(F.col("id").isin(first, second)).collect()}
+    assert titles[second] == "renamed" != titles[first]
+    terms = index.where("field = 'title'").where(F.col("doc_id").isin(first, second)).select("doc_id", "term").collect()
+    assert {t.term for t in terms if t.doc_id == second} == {"renamed"} and any(t.doc_id == first for t in terms)
+
+
 def test_catalog_pattern_wildcards(spark):
     t = dt.datetime(2026, 8, 1)
     rows = [("a", "10%_할인 이벤트", "A"), ("b", "10% 할인", "B"), ("c", "Backend\\Dev", "C")]
