@@ -19,7 +19,7 @@ def _half_up_quotient(num: Column, den: Column, factor: int, decimals: int) -> C
     scale = 10 ** decimals
     n = num.cast("long")
     d = den.cast("long")
-    mag = F.floor((F.abs(n) * F.lit(2 * factor * scale) + d) / (d * 2))
+    mag = F.call_function("div", F.abs(n) * F.lit(2 * factor * scale) + d, F.nullif(d * 2, F.lit(0)))
     signed = F.when(n < 0, -mag).otherwise(mag)
     return F.when(d > 0, (signed.cast("decimal(38,0)") / F.lit(scale)).cast("double"))
 

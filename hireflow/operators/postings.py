@@ -126,6 +126,25 @@ def _raw_field_types() -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+_WHOLE_MEMBERS = ["skills", "detail", "recruitment_process", "dates", "stats"]
+#: Members that hold an object or plain text: fields that are read, and the one that plain text stands for.
+_TEXT_OR_OBJECT = {
+    "position": {"job_category": ("large STRING, mid STRING, small STRING", "mid"),
+                 "career": ("type STRING", "type"), "education": ("type STRING", "type")},
+    "work_condition": {"location": ("sido STRING, sigungu STRING", "sido"),
+                       "salary": ("type STRING, min BIGINT, max BIGINT", "type")},
+}
+
+
+def _object_or_text(v: Column, path: str, fields: str, main: str) -> Column:
+    """The object at ``path`` as a struct; plain text there fills its ``main`` field."""
+    names = [f.split() for f in fields.split(", ")]
+    at = V.member(v, path)
+    plain = F.struct(*[(clean(V.text(at)) if name == main else F.lit(None).cast(kind)).alias(name) for name, kind in names])
+    whole = F.try_variant_get(v, path, f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in names)}>")
+    return F.when(V.is_object(at), whole).otherwise(plain)
+
+
 def posting_title_from_record(v: Column) -> Column:
     """Title of a posting-dialect record: position.title, or position itself when it is text."""
     pos = V.member(v, "$.position")
@@ -136,22 +155,26 @@ def posting_title_from_record(v: Column) -> Column:
 def normalize_posting_records(recs: DataFrame) -> DataFrame:
     """Posting-dialect JSON records (Variant ``value``) to the catalog shape.
 
-    Members are read with the nested schema; a member that holds plain text
-    where an object is expected (``company``, ``position``) is used as text.
+    Members are read with the nested schema.  Plain text in place of an object
+    (``company``, ``position``, ``career``, ``detail``, ...) stands for its main field.
     """
     types = _raw_field_types()
     v = F.col("value")
-    typed = [F.try_variant_get(v, f"$.{name}", t).alias(name) for name, t in types.items()
-             if name not in ("source_file", "site", "file_category", "line_no", "job_id")]
+    typed = [F.try_variant_get(v, f"$.{name}", types[name]).alias(name) for name in _WHOLE_MEMBERS]
+    for outer, inner in _TEXT_OR_OBJECT.items():
+        typed.append(F.struct(*[_object_or_text(v, f"$.{outer}.{name}", fields, main).alias(name)
+                                for name, (fields, main) in inner.items()]).alias(outer))
     co = V.member(v, "$.company")
     company = F.when(V.is_object(co), clean(F.try_variant_get(v, "$.company.name", "string"))) \
         .otherwise(clean(V.text(co)))
     raw_id = V.text(V.first_truthy(v, "job_id", "id"))
     title = posting_title_from_record(v)
-    staged = recs.select("file_name", "line_no", "elem", *typed,
-                         title.alias("_title"), company.alias("_company"), raw_id.alias("_raw_id"))
-    return (staged.select("file_name", "line_no", "elem",
+    detail = V.member(v, "$.detail")
+    staged = recs.select("file_name", "line_no", "elem", *typed, title.alias("_title"), company.alias("_company"),
+                         raw_id.alias("_raw_id"), F.when(~V.is_object(detail), clean(V.text(detail))).alias("_detail"))
+    return (staged.select("file_name", "line_no", "elem", "_detail",
                           *_normalize_columns(F.col("_title"), F.col("_company"), F.col("_raw_id")))
+            .withColumn("description", F.coalesce("_detail", "description")).drop("_detail")
             .filter(F.col("title").isNotNull()))
 
 

@@ -125,13 +125,38 @@ def term_index(catalog: DataFrame) -> DataFrame:
             .unionByName(kw_rows))
 
 
-def search_documents(catalog: DataFrame) -> DataFrame:
-    """One search document per posting id with its search text and second-precision dates."""
+def index_documents(catalog: DataFrame) -> DataFrame:
+    """Whole catalog rows with their search text and second-precision text dates, as the index stores them."""
     fmt = "yyyy-MM-dd'T'HH:mm:ss"
-    return (catalog.withColumn("search_text", search_text_column())
-            .select("id", "title", "company", "location", "job_type", "career_type", "search_text",
-                    F.date_format("created_at", fmt).alias("created_at"),
-                    F.date_format("updated_at", fmt).alias("updated_at")))
+    return catalog.withColumns({"search_text": search_text_column(),
+                                **{c: F.date_format(c, fmt) for c in ("created_at", "updated_at")}})
+
+
+def search_documents(catalog: DataFrame) -> DataFrame:
+    """One search document per posting id: the fields that search results show."""
+    return index_documents(catalog).select("id", "title", "company", "location", "job_type", "career_type",
+                                           "search_text", "created_at", "updated_at")
+
+
+COMPARED_COLUMNS = ["title", "company", "location", "job_type", "career_type", "description", "requirements"]
+
+
+def index_drift(catalog: DataFrame, documents: DataFrame) -> DataFrame:
+    """Postings on which catalog and index disagree: (job_id, status, fields).
+
+    'missing' is only in the catalog, 'orphan' only in the index; 'stale'
+    differs in ``fields``.  NULL equals NULL and differs from empty text.
+    """
+    columns = ["id", *COMPARED_COLUMNS]
+    both = (catalog.select(*columns, F.lit(True).alias("here")).alias("c")
+            .join(documents.select(*columns, F.lit(True).alias("here")).alias("d"), "id", "full_outer"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"c.{c}").eqNullSafe(F.col(f"d.{c}")), F.lit(c))
+                                          for c in COMPARED_COLUMNS]))
+    status = (F.when(F.col("d.here").isNull(), "missing").when(F.col("c.here").isNull(), "orphan")
+               .when(F.size(differing) > 0, "stale"))
+    return (both.select(F.col("id").alias("job_id"), status.alias("status"), differing.alias("differing"))
+                .where("status IS NOT NULL")
+                .select("job_id", "status", F.when(F.col("status") == "stale", F.col("differing")).alias("fields")))
 
 
 def _request_terms(requests: DataFrame) -> DataFrame:

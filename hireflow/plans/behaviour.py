@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import funnel, quality
+from hireflow.operators import clicks, funnel, quality
 from hireflow.plans.base import publish_report, table
 from hireflow.sources.sinks import materialize
 from hireflow.sources.tables import require_rows
@@ -54,6 +54,10 @@ def daily_conversion_report(spark: SparkSession, root: str) -> DataFrame:
                           "daily_conversion")
 
 
+def recommendation_click_report(spark: SparkSession, root: str) -> DataFrame:
+    return publish_report(spark, clicks.recommendation_clicks(table(spark, root, "session_logs")), "recommendation_clicks")
+
+
 _FUNNEL_COLUMNS = ["event_type", "is_ai_recommended", "region", "session_duration", "view_id",
                    "match_score", "timestamp"]
 

@@ -7,19 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import merge, postings
-from hireflow.plans.base import out_path, publish_report, table
-from hireflow.plans.search import store_search_index
+from hireflow.operators import merge, postings, search
+from hireflow.plans.base import out_path, publish_report, run_time, table
+from hireflow.plans.search import read_search_index, store_search_index
 from hireflow.sources import jsonl
 from hireflow.sources.schemas import JOB_CATALOG
 from hireflow.sources.sinks import materialize, read_versioned, write_versioned
 
 
-def run_time() -> dt.datetime:
-    """The job's as-of time, fixed once per run so every task and retry agrees."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-
-
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return jsonl.records(table(spark, root, "posting_lines"))
 
@@ -94,6 +89,33 @@ def merge_view_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_versioned(spark, target).select("id", "view_count")
 
 
+_RECORD_ORDER = ["file_name", "line_no", "elem"]
+
+
+def _import_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the import folder's ``.jsonl`` files with their dialect."""
+    recs = jsonl.records(table(spark, root, "posting_lines").filter(F.col("file_name").endswith(".jsonl")))
+    return materialize(recs.withColumn("scraper", postings.is_scraper_record(F.col("file_name"), F.col("value"))))
+
+
+def _normalized(recs: DataFrame) -> DataFrame:
+    """Titled records of both dialects in the catalog shape; ``scraper`` tells them apart."""
+    nested = postings.normalize_posting_records(recs.filter(~F.col("scraper")))
+    scraped = postings.normalize_scraped(recs.filter("scraper")).filter(F.col("title").isNotNull())
+    return materialize(nested.withColumn("scraper", F.lit(False)).unionByName(scraped.withColumn("scraper", F.lit(True))))
+
+
+def _merged_catalog(spark: SparkSession, root: str, normalized: DataFrame, as_of: dt.datetime) -> DataFrame:
+    return merge.merge_postings(table(spark, root, "job_catalog"), normalized.drop("scraper"), as_of, order=_RECORD_ORDER)
+
+
+def _for_index(normalized: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The rows that an import puts into the search index: the last nested record of each id."""
+    nested = normalized.filter(~F.col("scraper")).drop("scraper")
+    last = merge.last_per_key(nested, ["id"], _RECORD_ORDER).drop(*_RECORD_ORDER)
+    return materialize(postings.stamp_catalog(last, as_of))
+
+
 def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Import every JSON-lines file: normalise by dialect, upsert into the catalog, index, count.
 
@@ -101,26 +123,42 @@ def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     without records leaves the catalog untouched.
     """
     as_of = as_of or run_time()
-    lines = table(spark, root, "posting_lines").filter(F.col("file_name").endswith(".jsonl"))
-    recs = materialize(jsonl.records(lines))
+    recs = _import_records(spark, root)
     v = F.col("value")
-    scraper = postings.is_scraper_record(F.col("file_name"), v)
-    title = F.when(scraper, postings.scraped_title(v)).otherwise(postings.posting_title_from_record(v))
-    counts = (lines.agg(F.count_distinct("file_name").alias("files"))
-              .crossJoin(recs.agg(F.count_if(title.isNotNull()).alias("parsed"),
-                                  F.count_if(title.isNull()).alias("skipped")))
-              .select("files", "parsed", F.col("parsed").alias("imported"), "skipped"))
-    counts = materialize(counts)
+    title = F.when(F.col("scraper"), postings.scraped_title(v)).otherwise(postings.posting_title_from_record(v))
+    files = table(spark, root, "posting_lines").filter(F.col("file_name").endswith(".jsonl"))
+    counts = materialize(files.agg(F.count_distinct("file_name").alias("files"))
+                         .crossJoin(recs.agg(F.count_if(title.isNotNull()).alias("parsed"),
+                                             F.count_if(title.isNull()).alias("skipped")))
+                         .select("files", "parsed", F.col("parsed").alias("imported"), "skipped"))
     if counts.first()["parsed"] == 0:
         return counts
-    order = ["file_name", "line_no", "elem"]
-    posting_rows = postings.normalize_posting_records(recs.filter(~scraper))
-    scraped_rows = postings.normalize_scraped(recs.filter(scraper)).filter(F.col("title").isNotNull())
-    normalized = materialize(posting_rows.withColumn("_posting", F.lit(True))
-                             .unionByName(scraped_rows.withColumn("_posting", F.lit(False))))
-    merged = merge.merge_postings(table(spark, root, "job_catalog"), normalized.drop("_posting"), as_of, order=order)
-    write_versioned(merged, out_path(spark, "tables", "job_catalog"))
-    indexed = merge.last_per_key(normalized.filter("_posting").drop("_posting"), ["id"], order).drop(*order)
-    docs = materialize(postings.stamp_catalog(indexed, as_of))
-    store_search_index(spark, docs)
+    normalized = _normalized(recs)
+    write_versioned(_merged_catalog(spark, root, normalized, as_of), out_path(spark, "tables", "job_catalog"))
+    store_search_index(spark, _for_index(normalized, as_of))
     return counts
+
+
+_SERVICE_INDEX = "service_index"
+
+
+def _load_service_index(spark: SparkSession, root: str, normalized: DataFrame, as_of: dt.datetime) -> None:
+    """Index the catalog from scratch, then let the import update that index."""
+    store_search_index(spark, table(spark, root, "job_catalog"), _SERVICE_INDEX, empty=True)
+    store_search_index(spark, _for_index(normalized, as_of), _SERVICE_INDEX)
+
+
+def stored_index_search(spark: SparkSession, root: str) -> DataFrame:
+    """Run the search service once: index the catalog, import postings into the index, answer keyword requests from it."""
+    _load_service_index(spark, root, _normalized(_import_records(spark, root)), run_time())
+    documents, terms = read_search_index(spark, _SERVICE_INDEX)
+    return search.keyword_search(table(spark, root, "search_requests"), documents, terms)
+
+
+def catalog_index_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Postings on which the catalog and the search index disagree after an import into both."""
+    as_of = run_time()
+    normalized = _normalized(_import_records(spark, root))
+    _load_service_index(spark, root, normalized, as_of)
+    documents, _ = read_search_index(spark, _SERVICE_INDEX)
+    return search.index_drift(_merged_catalog(spark, root, normalized, as_of), documents)

@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.operators import popularity, segments
-from hireflow.plans.base import out_path, publish_report, table
+from hireflow.plans.base import out_path, publish_report, run_time, table
 from hireflow.sources.sinks import (commit_version, current_version, materialize, new_version_name, read_versioned,
                                     write_json_report, write_versioned)
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-
-
 def user_features(spark: SparkSession, root: str) -> DataFrame:
     return segments.user_features(table(spark, root, "behavior_events"))
 
 
 def _segmentation(spark: SparkSession, root: str, k: int = 4) -> tuple[DataFrame, DataFrame]:
     feats = materialize(segments.user_features(table(spark, root, "behavior_events")))
-    rows, profiles = segments.user_segments(feats, k=k, as_of=_now())
+    rows, profiles = segments.user_segments(feats, k=k, as_of=run_time())
     return materialize(rows), profiles
 
 
@@ -79,7 +73,7 @@ def popularity_train_job(spark: SparkSession, root: str) -> DataFrame:
     version = new_version_name()
     model.write().save(f"{_model_root(spark)}/{version}")
     commit_version(spark, _model_root(spark), version)
-    scored = materialize(popularity.score_postings(model, training, as_of=_now()))
+    scored = materialize(popularity.score_postings(model, training, as_of=run_time()))
     write_versioned(scored, out_path(spark, "tables", "job_popularity"))
     grades = popularity.grade_distribution(scored, "popularity_score", "popularity_grade")
     write_json_report(grades, out_path(spark, "reports", "grade_distribution"))
@@ -93,7 +87,7 @@ def popularity_predict_job(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError("no saved popularity model; run the training job first")
     model = PipelineModel.load(path)
     training = popularity_training_set(spark, root)
-    scored = materialize(popularity.score_postings(model, training, as_of=_now()))
+    scored = materialize(popularity.score_postings(model, training, as_of=run_time()))
     write_versioned(scored, out_path(spark, "tables", "job_popularity"))
     return scored
 

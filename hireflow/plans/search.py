@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import facets, merge, recommend, search
+from hireflow.operators import facets, recommend, search
 from hireflow.plans.base import out_path, table
-from hireflow.sources.sinks import materialize, read_versioned, write_versioned
+from hireflow.sources.sinks import (commit_version, current_version, materialize, new_version_name, read_versioned,
+                                    write_versioned)
 from hireflow.sources.tables import table_version
 
 
@@ -15,18 +16,34 @@ def term_index(spark: SparkSession, root: str) -> DataFrame:
     return search.term_index(table(spark, root, "job_catalog"))
 
 
-def store_search_index(spark: SparkSession, postings: DataFrame) -> None:
-    """Put postings into the search index: documents and terms of their ids are replaced whole, others stay."""
-    ids = postings.select(F.col("id").alias("doc_id")).distinct()
-    terms_root, docs_root = (out_path(spark, "tables", name) for name in ("term_index", "search_documents"))
-    terms, docs = search.term_index(postings), search.search_documents(postings)
-    old_terms, old_docs = read_versioned(spark, terms_root), read_versioned(spark, docs_root)
-    if old_terms is not None:
-        terms = old_terms.join(ids, "doc_id", "left_anti").unionByName(terms)
-    if old_docs is not None:
-        docs = merge.replace_by_key(old_docs, docs, ["id"])
-    write_versioned(terms, terms_root)
-    write_versioned(docs, docs_root)
+SEARCH_INDEX = "search_index"
+
+
+def store_search_index(spark: SparkSession, postings: DataFrame, index: str = SEARCH_INDEX, empty: bool = False) -> None:
+    """Put postings into a search index: documents and terms of their ids are replaced whole, others stay.
+
+    Both parts are written to one version and become live together.  With
+    ``empty`` the index starts anew.
+    """
+    root = out_path(spark, "tables", index)
+    live = None if empty else current_version(spark, root)
+    version = new_version_name()
+    ids = postings.select("id").distinct()
+    for part, key, rows in (("documents", "id", search.index_documents(postings)),
+                            ("terms", "doc_id", search.term_index(postings))):
+        if live:
+            old = spark.read.parquet(f"{live}/{part}")
+            rows = old.join(ids, old[key] == ids["id"], "left_anti").unionByName(rows)
+        rows.write.parquet(f"{root}/{version}/{part}")
+    commit_version(spark, root, version)
+
+
+def read_search_index(spark: SparkSession, index: str = SEARCH_INDEX) -> tuple[DataFrame, DataFrame]:
+    """Documents and terms of a stored index."""
+    live = current_version(spark, out_path(spark, "tables", index))
+    if live is None:
+        raise FileNotFoundError(f"no stored search index {index!r}; build it first")
+    return spark.read.parquet(f"{live}/documents"), spark.read.parquet(f"{live}/terms")
 
 
 def search_index_build(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,7 @@ from hireflow.operators import joins, recommend, search, vectors
 from hireflow.plans import recommend as recommend_jobs
 from hireflow.operators.postings import search_text_column
 from hireflow.plans import search as search_jobs
-from hireflow.plans.base import out_path
 from hireflow.sources.schemas import JOB_CATALOG
-from hireflow.sources.sinks import read_versioned
 from hireflow.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -229,7 +227,7 @@ def test_index_replaces_postings_by_id(spark, sf001):
     first, second = (r.id for r in catalog.select("id").distinct().orderBy("id").limit(2).collect())
     search_jobs.store_search_index(spark, catalog.where(F.col("id").isin(first, second)))
     search_jobs.store_search_index(spark, catalog.where(F.col("id") == second).withColumn("title", F.lit("renamed")))
-    index, docs = (read_versioned(spark, out_path(spark, "tables", t)) for t in ("term_index", "search_documents"))
+    docs, index = search_jobs.read_search_index(spark)
     titles = {r.id: r.title for r in docs.where(F.col("id").isin(first, second)).collect()}
     assert titles[second] == "renamed" != titles[first]
     terms = index.where("field = 'title'").where(F.col("doc_id").isin(first, second)).select("doc_id", "term").collect()
