@@ -126,25 +126,16 @@ def _raw_field_types() -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
-_WHOLE_MEMBERS = ["skills", "detail", "recruitment_process", "dates", "stats"]
 #: Members that hold an object or plain text: fields that are read, and the one that plain text stands for.
 _TEXT_OR_OBJECT = {
-    "position": {"job_category": ("large STRING, mid STRING, small STRING", "mid"),
-                 "career": ("type STRING", "type"), "education": ("type STRING", "type")},
-    "work_condition": {"location": ("sido STRING, sigungu STRING", "sido"),
-                       "salary": ("type STRING, min BIGINT, max BIGINT", "type")},
+    "position.job_category": ("large: STRING, mid: STRING, small: STRING", "mid"),
+    "position.career": ("type: STRING", "type"),
+    "position.education": ("type: STRING", "type"),
+    "work_condition.location": ("sido: STRING, sigungu: STRING", "sido"),
+    "work_condition.salary": ("type: STRING, min: BIGINT, max: BIGINT", "type"),
 }
 
 
-def _object_or_text(v: Column, path: str, fields: str, main: str) -> Column:
-    """The object at ``path`` as a struct; plain text there fills its ``main`` field."""
-    names = [f.split() for f in fields.split(", ")]
-    at = V.member(v, path)
-    plain = F.struct(*[(clean(V.text(at)) if name == main else F.lit(None).cast(kind)).alias(name) for name, kind in names])
-    whole = F.try_variant_get(v, path, f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in names)}>")
-    return F.when(V.is_object(at), whole).otherwise(plain)
-
-
 def posting_title_from_record(v: Column) -> Column:
     """Title of a posting-dialect record: position.title, or position itself when it is text."""
     pos = V.member(v, "$.position")
@@ -160,18 +151,27 @@ def normalize_posting_records(recs: DataFrame) -> DataFrame:
     """
     types = _raw_field_types()
     v = F.col("value")
-    typed = [F.try_variant_get(v, f"$.{name}", types[name]).alias(name) for name in _WHOLE_MEMBERS]
-    for outer, inner in _TEXT_OR_OBJECT.items():
-        typed.append(F.struct(*[_object_or_text(v, f"$.{outer}.{name}", fields, main).alias(name)
-                                for name, (fields, main) in inner.items()]).alias(outer))
-    co = V.member(v, "$.company")
-    company = F.when(V.is_object(co), clean(F.try_variant_get(v, "$.company.name", "string"))) \
-        .otherwise(clean(V.text(co)))
-    raw_id = V.text(V.first_truthy(v, "job_id", "id"))
-    title = posting_title_from_record(v)
-    detail = V.member(v, "$.detail")
-    staged = recs.select("file_name", "line_no", "elem", *typed, title.alias("_title"), company.alias("_company"),
-                         raw_id.alias("_raw_id"), F.when(~V.is_object(detail), clean(V.text(detail))).alias("_detail"))
+    paths = [*_TEXT_OR_OBJECT, "company", "detail"]
+    # one lambda over all members, so that its code is generated once
+    plain = F.transform(F.array(*[V.member(v, f"$.{path}") for path in paths]),
+                        lambda m: F.when(~V.is_object(m), clean(V.text(m))))
+    whole = [F.try_variant_get(v, f"$.{name}", types[name]).alias(name)
+             for name in ("company", "skills", "detail", "recruitment_process", "dates", "stats")]
+    parts = [F.try_variant_get(v, f"$.{path}", f"STRUCT<{fields}>").alias(path) for path, (fields, _) in _TEXT_OR_OBJECT.items()]
+    read = recs.select("file_name", "line_no", "elem", plain.alias("_plain"), *parts, *whole,
+                       posting_title_from_record(v).alias("_title"),
+                       V.text(V.first_truthy(v, "job_id", "id")).alias("_raw_id"))
+    text = {path: F.col("_plain")[n] for n, path in enumerate(paths)}
+
+    def part(path: str) -> Column:
+        fields, main = _TEXT_OR_OBJECT[path]
+        filled = [(text[path] if name == main else F.lit(None).cast(kind)).alias(name)
+                  for name, kind in (field.split(": ") for field in fields.split(", "))]
+        return F.when(text[path].isNotNull(), F.struct(*filled)).otherwise(F.col(f"`{path}`")).alias(path.split(".")[1])
+
+    outer = {name: F.struct(*[part(p) for p in _TEXT_OR_OBJECT if p.startswith(name)]) for name in ("position", "work_condition")}
+    company = F.coalesce(text["company"], clean(F.col("company.name")))
+    staged = read.withColumns({**outer, "_company": company, "_detail": text["detail"]})
     return (staged.select("file_name", "line_no", "elem", "_detail",
                           *_normalize_columns(F.col("_title"), F.col("_company"), F.col("_raw_id")))
             .withColumn("description", F.coalesce("_detail", "description")).drop("_detail")
