@@ -50,11 +50,7 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return _packed(_read(spark, root, "documents"))
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_definition())
+    pieces = packing.token_pieces(_read(spark, root, "documents"), tokenizer_definition())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("per_sequence")
 
 
@@ -140,5 +136,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Training sequences over all documents."""
-    return _packed(docs)
+    """Training sequences over all documents, one per row with its ids."""
+    return packing.training_sequences(docs, tokenizer_definition())

@@ -60,6 +60,29 @@ def test_packing_places_every_id_once(spark, odd_docs, odd_rows, no_docs, tokeni
     assert packing.pack(packing.token_pieces(no_docs, tokenizer)).isEmpty()
 
 
+def test_sequences_hold_every_id_once(spark, odd_docs, odd_rows, no_docs, tokenizer):
+    encoder = WordEncoder(tokenizer)
+    sequences = packing.training_sequences(odd_docs, tokenizer).collect()
+    assert len({s.sequence_id for s in sequences}) == len(sequences)
+    found, total = defaultdict(list), 0
+    for s in sequences:
+        assert len(s.ids) == 4 * packing.CAPACITY
+        end = 0
+        for doc_id, start, length, offset in zip(s.doc_id, s.start, s.length, s.offset, strict=True):
+            assert offset == end
+            end += length
+            found[doc_id].append((start, s.ids[4 * offset:4 * end]))
+        assert set(np.frombuffer(s.ids[4 * end:], "<u4")) <= {1}
+        total += end
+    assert total == sum(len(encoder.encode(r[1])) // 4 for r in odd_rows)
+    assert len(sequences) <= total / packing.CAPACITY * 1.05 + 1
+    for doc_id, text in {r[0]: r[1] for r in odd_rows if r[0] is not None}.items():
+        copies = sum(r[0] == doc_id for r in odd_rows)
+        pieces = sorted(found[doc_id])
+        assert b"".join(ids for _, ids in pieces[::copies]) == encoder.encode(text)
+    assert packing.training_sequences(no_docs, tokenizer).isEmpty()
+
+
 @pytest.mark.parametrize("length", [1, 67, 128, 129, 1024, 1500, 2047, 2048, 9001])
 def test_cuts_fit_their_class(length):
     pieces = packing.cut(length)

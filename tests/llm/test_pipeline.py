@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from hireflow.llm import packing
 
 
 @pytest.mark.parametrize("empty", [False, True])
@@ -15,3 +16,5 @@ def test_stages_follow_each_other(spark, odd_docs, empty, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() == empty
     assert {"doc_id", "start", "length", "sequence_id", "offset"} <= set(packed.columns)
+    assert all(len(row.ids) == 4 * packing.CAPACITY for row in packed.select("ids").collect())
+    assert packed.select("sequence_id").distinct().count() == packed.count()
