@@ -93,7 +93,9 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document."""
-    return _read(spark, root, "documents").select("doc_id", secret_scan.scan_secrets(F.col("text")).alias("s")).select("doc_id", "s.*")
+    docs = _read(spark, root, "documents")
+    ranks = spark.sparkContext.broadcast(secret_scan.word_ranks(docs))
+    return docs.select("doc_id", secret_scan.scan_secrets(F.col("text"), ranks).alias("s")).select("doc_id", "s.*")
 
 
 def _held_out() -> Column:

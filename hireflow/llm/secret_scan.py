@@ -6,6 +6,8 @@ context (``pwd: ...``, ``client_secret=...``) is rated by how many guesses an
 attacker needs: dynamic programming splits it into words, dates, repeats,
 keyboard walks and brute-force spans so that the product of their guesses is
 smallest.  Placeholders such as ``changeme2024`` are cheap, real secrets aren't.
+Words cost their rank in the corpus, other characters the size of the alphabet
+that the value draws from.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds in the order that settles equal starts; the last one is rated by guess cost.
@@ -30,23 +35,62 @@ _HINTS = ("pass", "pwd", "secret", "token", "key", "auth", "cred")
 _CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|auth|credentials?|(?:api|access|private|secret|signing)[_-]?key)
                           ["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"'<>,;|]{6,})""", re.I | re.A | re.X)
 
-#: Words that are tried first, most frequent first.
+#: Words that are tried first, most frequent first; prose uses them less than passwords do.
 COMMON_WORDS = """
     password admin secret welcome letmein login master dragon monkey shadow sunshine princess football baseball
     superman batman trustno access hello freedom whatever michael jordan summer winter spring autumn monday friday
     love test guest root user default change changeme example sample demo temp token key pass none null true false
     required optional your here value string secure private public server database oracle mysql postgres cisco
     company office internet computer system service support account my the me in
+    hunter buster soccer harley ranger tigger charlie thomas hockey killer george pepper ginger cookie
 """.split()
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Letters of the words that are looked for in values.
+_SHORTEST, _LONGEST = 3, 24
+_WORD = re.compile(r"[^\W\d_]{3,}")
+#: Counts of words are told apart in steps of an eighth of a doubling.
+_LEVELS = 8
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb"]
 _NEXT = {(a, b) for walk in _WALKS for way in (walk, walk[::-1]) for a, b in zip(way, way[1:], strict=False)}
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)\d\d\1\d\d|\d\d([-/.]?)\d\d\2(?:19|20)\d\d|(?:19|20)\d\d)")
 #: Characters of the longest unit whose repetition is looked for.
 _LONGEST_UNIT = 8
-_BRUTE_FORCE = 1.0  # ten guesses a character
+#: Characters of each class that a value may draw from.
+_ALPHABETS = [(re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10),
+              (re.compile(r"[!-/:-@\[-`{-~]"), 32), (re.compile(r"[^!-~]"), 100)]
+
+
+def word_ranks(texts: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """Rank by frequency, over all texts, of each word that occurs inside a value in a credential context.
+
+    Such values themselves are not counted, so a secret that was copied often
+    doesn't become a word.  Equally frequent words share the last of their ranks.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, inside = Counter(), set()
+            for text in batch["text"]:
+                low = (text or "").lower()
+                if any(hint in low for hint in _HINTS):
+                    for match in _CONTEXT.finditer(text):
+                        plain = match[1].lower().translate(_LEET)
+                        for run in _WORD.findall(plain):
+                            inside.update(run[i:j] for i in range(len(run)) for j in range(i + _SHORTEST, min(len(run), i + _LONGEST) + 1))
+                    low = _CONTEXT.sub(" ", text).lower()
+                words.update(_WORD.findall(low))
+            names = list(words.keys() | inside)
+            yield pd.DataFrame({"word": names, "n": [words[w] for w in names], "inside": [w in inside for w in names]},
+                               dtype=object)
+
+    counts = (texts.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long, inside boolean")
+                   .groupBy("word").agg(F.sum("n").alias("n"), F.max("inside").alias("inside")).where("n > 0")
+                   .select("word", "inside", F.floor(F.log2("n") * _LEVELS).alias("level")).checkpoint())
+    ranks, seen = {}, 0
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):  # a few hundred rows
+        seen += n
+        ranks[level] = seen
+    return {word: ranks[level] for word, level in counts.where("inside").select("word", "level").collect()}
 
 
 def _run_ends(value: str, low: str) -> tuple[list[int], dict[int, list[int]]]:
@@ -66,13 +110,14 @@ def _run_ends(value: str, low: str) -> tuple[list[int], dict[int, list[int]]]:
     return walks, repeats
 
 
-def _segments(value: str, low: str, start: int, walks: list[int], repeats: dict[int, list[int]]) -> list[tuple[int, float]]:
+def _segments(value: str, low: str, start: int, walks: list[int], repeats: dict[int, list[int]], character: float,
+              ranks: Mapping[str, int]) -> list[tuple[int, float]]:
     """(end, log10 of guesses) of the guessable segments that begin at ``start``."""
     found = []
     for end in range(start + 2, min(len(value), start + _LONGEST) + 1):
         part = low[start:end]
-        rank = _RANKS.get(part) or _RANKS.get(part.translate(_LEET))
-        if rank:
+        plain = part.translate(_LEET)
+        if rank := min(filter(None, (_RANKS.get(part), _RANKS.get(plain), ranks.get(plain))), default=0):
             variants = 1 if value[start:end].islower() else 2 if part.isalpha() else 4
             found.append((end, math.log10(rank * variants + 1)))
     if date := _DATE.match(value, start):
@@ -80,33 +125,34 @@ def _segments(value: str, low: str, start: int, walks: list[int], repeats: dict[
     for unit, ends in repeats.items():
         times = (ends[start] - start) // unit
         if times > 1:
-            found.append((start + times * unit, _BRUTE_FORCE * unit + math.log10(times)))
+            found.append((start + times * unit, character * unit + math.log10(times)))
             break
     if walks[start] - start >= 3:
         found.append((walks[start], math.log10(50 * (walks[start] - start))))
     return found
 
 
-def log10_guesses(value: str) -> float:
-    """Guesses for the cheapest segmentation of ``value``, as a power of ten."""
+def log10_guesses(value: str, ranks: Mapping[str, int] = {}) -> float:
+    """Guesses for the cheapest segmentation of ``value``, as a power of ten; ``ranks`` adds words to the common ones."""
+    character = math.log10(sum(size for kind, size in _ALPHABETS if kind.search(value)) or 1)
     best = [0.0] + [math.inf] * len(value)
     low = value.lower() if len(value.lower()) == len(value) else value
     walks, repeats = _run_ends(value, low)
     for start in range(len(value)):
-        best[start + 1] = min(best[start + 1], best[start] + _BRUTE_FORCE)
-        for end, cost in _segments(value, low, start, walks, repeats):
+        best[start + 1] = min(best[start + 1], best[start] + character)
+        for end, cost in _segments(value, low, start, walks, repeats, character, ranks):
             best[end] = min(best[end], best[start] + cost)
     return best[-1]
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, ranks: Mapping[str, int] = {}) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets by start, then kind; ends are exclusive."""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     low = text.lower()
     if any(hint in low for hint in _HINTS):
-        spans += [("value", *m.span(1)) for m in _CONTEXT.finditer(text) if log10_guesses(m[1]) >= MIN_LOG10_GUESSES]
+        spans += [("value", *m.span(1)) for m in _CONTEXT.finditer(text) if log10_guesses(m[1], ranks) >= MIN_LOG10_GUESSES]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -114,16 +160,17 @@ def _joined(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def scan_secrets(text: Column) -> Column:
+def scan_secrets(text: Column, ranks: Broadcast | None = None) -> Column:
     """Struct of counts by fixed pattern, a digest of their spans, and all spans as ``kind:start:end``.
 
-    Positions count code points.  A NULL or empty text has no spans.
+    Positions count code points.  A NULL or empty text has no spans.  ``ranks``
+    holds what ``word_ranks`` found.
     """
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
-            spans = find_secrets(value or "")
+            spans = find_secrets(value or "", ranks.value if ranks else {})
             base = [span for span in spans if span[0] != "value"]
             kinds = [kind for kind, _, _ in base]
             rows.append((*map(kinds.count, KINDS[:3]), hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
