@@ -49,9 +49,14 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    pieces = packing.token_pieces(_read(spark, root, "documents"), tokenizer_definition())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("per_sequence")
+    """Write the training sequences of all documents and list where each piece of each document lies in them."""
+    docs = _read(spark, root, "documents")
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/sequences-{uuid.uuid4().hex}"
+    packing.training_sequences(docs, tokenizer_definition()).write.parquet(path, compression="zstd")
+    piece = F.explode(F.arrays_zip("doc_id", "start", "length", "doc_tokens", "offset"))
+    ids = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    return (spark.read.parquet(path).select("sequence_id", "ids", piece.alias("p"))
+                 .select("p.doc_id", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "p.doc_tokens", "sequence_id", "p.offset"))
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:

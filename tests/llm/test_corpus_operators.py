@@ -83,6 +83,18 @@ def test_sequences_hold_every_id_once(spark, odd_docs, odd_rows, no_docs, tokeni
     assert packing.training_sequences(no_docs, tokenizer).isEmpty()
 
 
+def test_piece_checksums_come_from_written_sequences(spark, odd_docs, odd_rows, tokenizer, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = jobs.packed_sequences(spark, str(tmp_path))
+    assert any("/sequences-" in file for file in listed.inputFiles())
+    encoder = WordEncoder(tokenizer)
+    texts = defaultdict(list)
+    for row in odd_rows:
+        texts[row[0]].append(encoder.encode(row[1]))
+    for p in listed.collect():
+        assert p.ids_crc32 in [zlib.crc32(ids[4 * p.start:4 * (p.start + p.length)]) for ids in texts[p.doc_id]]
+
+
 @pytest.mark.parametrize("length", [1, 67, 128, 129, 1024, 1500, 2047, 2048, 9001])
 def test_cuts_fit_their_class(length):
     pieces = packing.cut(length)
