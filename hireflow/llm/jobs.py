@@ -14,8 +14,6 @@ from hireflow.session import ensure_checkpoint_dir
 from hireflow.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Trusted texts that the quality ratio is fitted on, at most.
-TRUSTED_TEXTS = 20_000
 SEED = 17
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -31,11 +29,9 @@ def tokenizer_definition(folder: str | None = None) -> str:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Text profile and verdict per document, judged against the texts labelled as good."""
+    """Text profile and verdict per document, judged against all texts labelled as good."""
     docs = _read(spark, root, "documents")
-    good = (_read(spark, root, "labels").where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(TRUSTED_TEXTS).select("doc_id"))
-    trusted = docs.join(F.broadcast(good), "doc_id", "left_semi")
+    trusted = docs.join(_read(spark, root, "labels").where("quality = 1"), "doc_id", "left_semi")
     ratios = quality.log_ratios(quality.ngram_totals(trusted), quality.ngram_totals(docs))
     return quality.judge_quality(docs.select("doc_id", "text"), ratios).drop("text")
 
