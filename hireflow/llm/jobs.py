@@ -4,22 +4,30 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import lru_cache
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.llm import exact_copies, html_text, mixing, packing, quality, secret_scan, simhash, token_store, toxicity, url_rules
+from hireflow.llm import (alignment, exact_copies, fingerprints, html_text, manifest, mixing, packing, quality, secret_scan, simhash,
+                          token_store, toxicity, url_rules)
+from hireflow.llm.ordering import map_with_next
 from hireflow.session import ensure_checkpoint_dir
 from hireflow.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEED = 17
+#: Texts handed to a Python worker at once, unless one text alone is longer.
+BATCH_BYTES = 16 << 20
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the data folder; the session's Python batches are limited by size, so that long texts fit in memory."""
     ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(table_path(root, name))
 
 
@@ -141,3 +149,48 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Training sequences over all documents, one per row with its ids."""
     return packing.training_sequences(docs, tokenizer_definition())
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    names = Path(folder or os.environ["TOKENIZER_DIR"])
+    aligned = alignment.align_tokens(_read(spark, root, "documents"), (names / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+                                     (names / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = aligned.withColumn("groups_sha256", digest).drop("groups").checkpoint()
+    return (alignment.link_counts(stored).withColumn("n_links", F.col("n_groups"))  # one link where a group ends
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of each document, tried on documents of which every other one lost its line feeds."""
+    fields = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = _read(spark, root, "documents").select("doc_id", "source", fields(F.col("text")).alias("leaf"), fields(text).alias("changed"))
+    return (manifest.prove_rows(leaves.checkpoint(), "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+@lru_cache(maxsize=2)
+def _fingerprint(text: str) -> fingerprints.Fingerprint:
+    """Remembers two, as each document is first the next one, then the present one."""
+    return fingerprints.Fingerprint.of(text)
+
+
+def _compare_edit(doc_id: str | None, text: str, following: str) -> tuple:
+    part = len(text) // 4
+    edited = text[:len(text) - part] + following[:part]
+    own = _fingerprint(text)
+    changed = own.edit(text, edited)
+    return (doc_id, len(text), sha256(edited.encode()).hexdigest(), str(own), str(changed), own.likeness(changed),
+            own.likeness(_fingerprint(following)))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document before and after its last quarter gives way to the next document's beginning."""
+    docs = _read(spark, root, "documents")
+    schema = ("doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+              "near_edited double, near_next double")
+    return map_with_next(docs, _compare_edit, schema).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
