@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hireflow.llm.tokens import byte_characters
+
 #: Bytes of text that are aligned at once; a longer text is a block of its own.
 BLOCK_BYTES = 2_000_000
 #: How byte-level vocabularies of this family cut a text before merging.
@@ -36,20 +38,13 @@ _ALIGNED = ("doc_id string, block long, n_a long, n_b long, n_groups long, group
             "pairs array<long>, n array<long>")
 
 
-def _byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary, reversed."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteLevelTokens:
     """Ids of a byte-level BPE vocabulary, given as the text of its JSON file."""
 
     def __init__(self, definition: str) -> None:
         model = json.loads(definition)
         added = {t["content"] for t in model["added_tokens"]}
-        character = _byte_characters()
+        character = byte_characters()
         ranks = {bytes(character[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
         self.token_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():

@@ -18,16 +18,21 @@ FILTER_BITS = 1 << 26
 PREFIX_CHARS = 256
 
 
-def _repeated_keys(keys: DataFrame) -> DataFrame:
-    """Bit filter over the keys (column ``key``) that occur at least twice."""
+def key_filter(keys: DataFrame) -> DataFrame:
+    """Bit filter over the keys (column ``key``), of a fixed size."""
     slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)).alias("slot")
-    return (keys.groupBy("key").count().where("count > 1").select(slot)
+    return (keys.select(slot)
                 .groupBy(F.bitmap_bucket_number("slot").alias("__page"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits")))
 
 
-def _with_hit(rows: DataFrame, key: Column, bits: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: whether ``key`` may occur at least twice."""
+def _repeated_keys(keys: DataFrame) -> DataFrame:
+    """Bit filter over the keys that occur at least twice."""
+    return key_filter(keys.groupBy("key").count().where("count > 1"))
+
+
+def with_hit(rows: DataFrame, key: Column, bits: DataFrame, name: str) -> DataFrame:
+    """Add boolean ``name``: whether ``key`` may be among the keys of the filter."""
     slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     at = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -40,14 +45,14 @@ def _with_hit(rows: DataFrame, key: Column, bits: DataFrame, name: str) -> DataF
 def with_content_key(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``content_key``, equal for two rows exactly when their texts are equal.
 
-    A NULL text counts as the empty text.
+    A NULL text counts as the empty text.  A column of that name is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = F.octet_length(text)
-    rows = _with_hit(docs, size, _repeated_keys(docs.select(size.alias("key"))), "__same_size")
+    rows = with_hit(docs, size, _repeated_keys(docs.select(size.alias("key"))), "__same_size")
     start = F.struct(size, F.xxhash64(F.substring(text, 1, PREFIX_CHARS)))
     begins = F.xxhash64(start)
-    rows = _with_hit(rows, begins, _repeated_keys(rows.where("__same_size").select(begins.alias("key"))), "__same_start")
+    rows = with_hit(rows, begins, _repeated_keys(rows.where("__same_size").select(begins.alias("key"))), "__same_start")
     key = (F.when(~F.col("__same_size"), F.concat(F.lit("size:"), size))
             .when(~F.col("__same_start"), F.concat(F.lit("start:"), begins))
             .otherwise(F.sha2(text, 256)))
@@ -76,7 +81,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Copies are folded before the shuffle, so a text that fills a large share
     of the table reaches the reducers once per task.
     """
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return (with_content_key(docs, text_col).groupBy("content_key")
-            .agg(F.max_by(whole, F.struct(F.col(id_col), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))).alias("row"))
-            .select("row.*"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(whole, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return (with_content_key(rows, "text").groupBy("content_key")
+            .agg(F.max_by("row", F.struct("id", F.xxhash64("row"))).alias("row")).select("row.*"))

@@ -39,8 +39,12 @@ def tokenizer_definition(folder: str | None = None) -> str:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text profile and verdict per document, judged against all texts labelled as good."""
     docs = _read(spark, root, "documents")
-    trusted = docs.join(_read(spark, root, "labels").where("quality = 1"), "doc_id", "left_semi")
-    ratios = quality.log_ratios(quality.ngram_totals(trusted), quality.ngram_totals(docs))
+    good = _read(spark, root, "labels").where("quality = 1").select("doc_id")
+    # the filter keeps most other texts out of the shuffle; the hint gives small and large tables the same plan
+    likely = exact_copies.with_hit(docs.select("doc_id", "text"), F.col("doc_id"), exact_copies.key_filter(good.select(F.col("doc_id").alias("key"))), "good")
+    trusted = likely.where("good").join(good.hint("merge"), "doc_id", "left_semi")
+    buckets = quality.buckets_log2(docs)
+    ratios = quality.log_ratios(quality.ngram_totals(trusted, buckets), quality.ngram_totals(docs, buckets))
     return quality.judge_quality(docs.select("doc_id", "text"), ratios).drop("text")
 
 
@@ -123,9 +127,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted"))
 
 
+def _whole_row(docs: DataFrame) -> Column:
+    """All columns in one, so that an operator's own columns can't clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    return toxicity.score_toxicity(docs, _toxicity_model(docs, root)).where("predicted = 0").select(docs.columns)
+    rows = docs.select(_whole_row(docs), "text")
+    return toxicity.score_toxicity(rows, _toxicity_model(docs, root)).where("predicted = 0").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -140,10 +150,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mixture repeats them."""
-    sized = _sized(docs)
+    sized = _sized(docs.select(_whole_row(docs), "doc_id", "text", "source")).select("row", "source", "size", "draw")
     plan = mixing.mixing_plan(sized.select("source", "size", "draw").checkpoint())
     return (mixing.with_repeats(sized, plan).where("repeats > 0")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns))
+            .select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ gets the same verdict wherever and whenever it is scored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-BUCKETS_LOG2 = 14
-BUCKETS = 1 << BUCKETS_LOG2
+#: N-gram buckets of a small corpus; their number grows as distinct n-grams do, about with the root of the words.
+MIN_BUCKETS_LOG2 = 14
+_BUCKETS_PER_ROOT = 4
+_BYTES_PER_WORD = 6
 #: Lowest mean log-likelihood ratio per n-gram (in nats) of a text that stays.
 MIN_RATIO = -0.08
 MIN_WORDS = 10
@@ -39,10 +42,16 @@ def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _ngram_buckets(hashes: np.ndarray) -> np.ndarray:
+def _ngram_buckets(hashes: np.ndarray, buckets_log2: int) -> np.ndarray:
     """Buckets of all single words and adjacent word pairs."""
     pairs = (hashes[:-1] * _ODD + hashes[1:]) * _ODD
-    return (np.concatenate([hashes, pairs]) >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64)
+    return (np.concatenate([hashes, pairs]) >> np.uint64(64 - buckets_log2)).astype(np.int64)
+
+
+def buckets_log2(texts: DataFrame, text_col: str = "text") -> int:
+    """How many buckets, as a power of two, suit a corpus of this size: 2^19 for 30 GB, 2^25 for 100 TB."""
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(MIN_BUCKETS_LOG2, round(math.log2(_BUCKETS_PER_ROOT * math.sqrt(size / _BYTES_PER_WORD + 1))))
 
 
 def _repeated_words(hashes: np.ndarray) -> int:
@@ -69,32 +78,33 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def ngram_totals(texts: DataFrame, text_col: str = "text") -> np.ndarray:
+def ngram_totals(texts: DataFrame, buckets_log2: int = MIN_BUCKETS_LOG2, text_col: str = "text") -> np.ndarray:
     """Occurrences of each n-gram bucket over all rows; NULL texts add nothing.
 
     Each task sums its rows into one vector, so what is shuffled and brought
     to the driver is bounded by the number of buckets.
     """
+    buckets = 1 << buckets_log2
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 if text:
-                    total += np.bincount(_ngram_buckets(_word_hashes(text.encode())), minlength=BUCKETS)
+                    total += np.bincount(_ngram_buckets(_word_hashes(text.encode()), buckets_log2), minlength=buckets)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": seen, "n": total[seen]})
 
     counted = (texts.select(F.col(text_col).alias("text")).mapInPandas(count, "bucket long, n long")
                     .groupBy("bucket").agg(F.sum("n").alias("n")))
-    out = np.zeros(BUCKETS, np.int64)
-    for bucket, n in counted.collect():  # at most BUCKETS rows
-        out[bucket] = n
+    out, found = np.zeros(buckets, np.int64), counted.toArrow()  # one row per bucket at most
+    out[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
 def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """log P(bucket | trusted) - log P(bucket | raw), both with add-one smoothing."""
-    return (np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS)))
+    return np.log((trusted + 1) / (trusted.sum() + len(trusted))) - np.log((raw + 1) / (raw.sum() + len(raw)))
 
 
 def judge_quality(docs: DataFrame, ratios: np.ndarray, text_col: str = "text",
@@ -105,16 +115,19 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, text_col: str = "text",
     they fail the fixed limits.  Rows are judged one by one, so repeated rows
     get equal verdicts.  Columns of ``docs`` named like an added one are replaced.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
+
     @F.pandas_udf(PROFILE_SCHEMA)
     def profile(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, ratios = [], shared.value
+        power = len(ratios).bit_length() - 1
         for value in texts:
             text = (value or "").encode()
             hashes = _word_hashes(text)
-            grams = _ngram_buckets(hashes)
+            grams = _ngram_buckets(hashes, power)
             rows.append((len(hashes), len(value or "") - sum(map(text.count, (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r"))),
                          len(text) - len(text.translate(None, _SYMBOLS)), _repeated_lines(text),
-                         _repeated_words(hashes), float(ratios[grams].mean()) if len(grams) else 0.0))
+                         _repeated_words(hashes), float(ratios[grams].mean(dtype=np.float64)) if len(grams) else 0.0))
         return pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"])
 
     added = [field.split()[0] for field in PROFILE_SCHEMA.split(", ")]

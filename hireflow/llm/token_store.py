@@ -109,7 +109,7 @@ def write_store(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_i
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, number = word_encoder(definition.value), 0
         names, sizes, parts = [], [], []
-        part = -1
+        part, held = -1, 0
 
         def segment() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(parts), "<u4")
@@ -122,9 +122,10 @@ def write_store(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_i
         for batch in batches:
             for part, name, text in zip(batch["part"], batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.encode(text)
-                if parts and sum(sizes) + len(ids) // 4 > SEGMENT_IDS:
+                if parts and held + len(ids) // 4 > SEGMENT_IDS:
                     yield segment()
-                    number += 1
+                    number, held = number + 1, 0
+                held += len(ids) // 4
                 names.append(name)
                 sizes.append(len(ids) // 4)
                 parts.append(ids)
