@@ -2,7 +2,7 @@
 
 Each stage is ``f(spark, docs, root)``: it works on all documents that the one
 before kept and returns the next ones.  The result of every stage is written
-as Parquet and read back, so a restart or a lost executor repeats one stage.
+as Parquet and read back, so a lost executor repeats one stage at most.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireflow.llm import jobs
 from hireflow.session import ensure_checkpoint_dir
+from hireflow.sources.sinks import current_version, read_versioned, write_versioned
 from hireflow.sources.tables import table_path
 
 STAGES = [
@@ -24,11 +25,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table under ``root``."""
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table under ``root``.
+
+    Results are stored under ``folder``, by default a new one beside the
+    checkpoints.  A run that is given the folder of an interrupted one skips
+    the stages that were finished there.
+    """
+    folder = folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(root, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        place = f"{folder}/{number}"
+        if current_version(spark, place) is None:
+            write_versioned(stage(spark, docs, root), place)
+        docs = read_versioned(spark, place)
     return docs
