@@ -1,14 +1,11 @@
-"""Fetched careers pages: visible text and job-posting links.
+"""Fetched careers pages: visible text, job-posting links, and the crawl from one to the other.
 
-Tag stripping, element removal and link filtering are regular-expression
-and array expressions inside Spark.  Only two standard-library helpers run
-in Python, batched through Arrow: HTML entity decoding (the named-entity
-table is large) and URL resolution against the page address.
+Tags are scanned in Python, batched through Arrow, because elements nest;
+everything else is array expressions and joins inside Spark.
 """
 
 from __future__ import annotations
 
-import html
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -17,22 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from hireflow.functions.text import _WS
+from hireflow.functions.markup import read_page
+from hireflow.operators.documents import PAGE_FIELDS, page_reply_fields, page_reply_links, reply_object
 from hireflow.sources.tables import spread
 
-HIDDEN_ELEMENTS = ["script", "style", "nav", "footer", "header"]
-
 # Words that mark a link as a job posting or job list (matched in the lower-cased link).
 JOB_LINK_KEYWORDS = ["job", "jobs", "recruit", "career", "position", "posting", "opening", "공고", "채용", "jd"]
 MAX_LINKS = 30
 
 
-@pandas_udf(StringType())
-def unescape_entities(s: pd.Series) -> pd.Series:
-    """Decode named and numeric character references."""
-    return s.map(lambda x: html.unescape(x) if isinstance(x, str) and "&" in x else x)
-
-
 def _resolved(base: str, href: str) -> str | None:
     try:
         return urljoin(base, href)
@@ -41,29 +31,16 @@ def _resolved(base: str, href: str) -> str | None:
 
 
 @pandas_udf(ArrayType(StringType()))
-def resolve_links(hrefs: pd.Series, base: pd.Series) -> pd.Series:
-    """Resolve each href against the page URL, as a browser does; malformed links are dropped."""
-    out = []
-    for links, url in zip(hrefs, base):
-        if links is None:
-            out.append(None)
-            continue
-        out.append([link for h in links if (link := _resolved(url or "", html.unescape(h))) is not None])
-    return pd.Series(out)
-
-
-def visible_text(raw: Column) -> Column:
-    """Body text without hidden elements, comments and tags; entities decoded; spaces collapsed."""
-    body = F.regexp_extract(raw, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)", 1)
-    has_body = raw.rlike(r"(?is)<body\b")
-    t = F.when(has_body, body).otherwise(raw)
-    t = F.regexp_replace(t, r"(?s)<!--.*?-->", " ")
-    hidden = "|".join(HIDDEN_ELEMENTS)
-    t = F.regexp_replace(t, rf"(?is)<({hidden})\b[^>]*>.*?</\1\s*>", " ")
-    t = F.regexp_replace(t, r"(?s)<[^>]*>", " ")
-    t = unescape_entities(t)
-    t = F.regexp_replace(t, f"{_WS}+", " ")
-    return F.regexp_replace(t, r"^ +| +$", "")
+def page_links(pages: pd.Series, base: pd.Series) -> pd.Series:
+    """Each page's links, resolved against its URL as a browser does; malformed ones are dropped."""
+    return pd.Series([[link for h in read_page(page or "")[1] if (link := _resolved(url or "", h)) is not None]
+                      for page, url in zip(pages, base, strict=True)], dtype=object)
+
+
+@pandas_udf(StringType())
+def visible_text(pages: pd.Series) -> pd.Series:
+    """Body text without hidden elements, comments and tags; NULL stays NULL."""
+    return pages.map(lambda page: None if page is None else read_page(page)[0])
 
 
 def page_visible_text(pages: DataFrame) -> DataFrame:
@@ -72,28 +49,48 @@ def page_visible_text(pages: DataFrame) -> DataFrame:
             .filter(F.col("text").isNotNull() & (F.col("text") != "")))
 
 
-_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+def job_links(page: Column, url: Column, keywords: list[str] | None = None, max_links: int = MAX_LINKS) -> Column:
+    """Same-host links that hold a job keyword, in first-seen order, at most ``max_links``."""
+    host = F.try_parse_url(url, F.lit("HOST"))
 
+    def wanted(link: Column) -> Column:
+        return (link.startswith("http") & F.coalesce(link.contains(host), F.lit(False)) & (link != url)
+                & F.exists(F.array(*map(F.lit, keywords or JOB_LINK_KEYWORDS)), lambda word: F.lower(link).contains(word)))
 
-def page_job_links(pages: DataFrame, keywords: list[str] | None = None,
-                   max_links: int = MAX_LINKS) -> DataFrame:
-    """Same-host job links per page in first-seen order, at most ``max_links``."""
-    kws = keywords or JOB_LINK_KEYWORDS
-    raw = F.regexp_extract_all(F.col("html"), F.lit(_HREF), 1)
-    unquoted = F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))
-    staged = spread(pages).select("page_id", "url", unquoted.alias("hrefs"),
-                          F.try_parse_url(F.col("url"), F.lit("HOST")).alias("host"))
-    resolved = staged.select("page_id", "url", "host", resolve_links(F.col("hrefs"), F.col("url")).alias("links"))
+    return F.slice(F.array_distinct(F.filter(page_links(page, url), wanted)), 1, max_links)
 
-    def wanted(link: Column) -> Column:
-        low = F.lower(link)
-        kw = None
-        for k in kws:
-            m = low.contains(k)
-            kw = m if kw is None else kw | m
-        return (link.startswith("http") & F.coalesce(link.contains(F.col("host")), F.lit(False))
-                & kw & (link != F.col("url")))
-
-    kept = F.slice(F.array_distinct(F.filter("links", wanted)), 1, max_links)
-    return (resolved.select("page_id", F.posexplode(kept).alias("p0", "link"))
+
+def page_job_links(pages: DataFrame, keywords: list[str] | None = None, max_links: int = MAX_LINKS) -> DataFrame:
+    """One row (page_id, pos, link) per job link of each page."""
+    links = job_links(F.col("html"), F.col("url"), keywords, max_links)
+    return (spread(pages).select("page_id", F.posexplode(links).alias("p0", "link"))
             .select("page_id", (F.col("p0") + 1).cast("int").alias("pos"), "link"))
+
+
+def crawl_postings(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Companies with their career page, and the postings that those pages lead to.
+
+    ``fetched`` holds every page that was fetched, with the language model's
+    reply to it.  A page is the latest one of its address that has content.
+    Returned are (company_id, company_name, url) and one row per company and
+    posting: company_id, company_name, company_url and the posting's fields.
+    The model's links serve where a career page has none that looks like a
+    posting.  Companies on one site each get its postings.
+    """
+    newest = F.struct("fetched_at", "page_id")
+    companies = (fetched.where("company_id IS NOT NULL").groupBy("company_id")
+                        .agg(F.max(F.struct("fetched_at", "page_id", "company_name", "url")).alias("last"))
+                        .select("company_id", "last.company_name", "last.url"))
+    latest = (fetched.where("html IS NOT NULL AND url IS NOT NULL").groupBy("url")
+                     .agg(F.max_by(F.struct("html", "model_reply"), newest).alias("page"))
+                     .select("url", "page.html", reply_object(F.col("page.model_reply")).alias("reply")))
+    own = job_links(F.col("html"), F.col("url"))
+    named = F.slice(F.coalesce(page_reply_links(F.col("reply")), F.array().cast("array<string>")), 1, MAX_LINKS)
+    lists = (spread(latest.join(companies.select("url").distinct(), "url", "left_semi")).select("url", own.alias("own"), named.alias("named"))
+             .select("url", F.explode(F.array_distinct(F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("named")))).alias("company_url")))
+    wanted = latest.join(lists.select(F.col("company_url").alias("url")).distinct(), "url", "left_semi")
+    postings = (spread(wanted).select(F.col("url").alias("company_url"), visible_text("html").alias("text"),
+                                      page_reply_fields(F.col("reply")).alias("fields"))
+                .where("text != '' AND fields IS NOT NULL").select("company_url", *[f"fields.{f}" for f in PAGE_FIELDS]))
+    return companies, (companies.join(lists, "url").join(postings, "company_url")
+                       .select("company_id", "company_name", "company_url", *PAGE_FIELDS))

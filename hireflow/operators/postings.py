@@ -141,7 +141,7 @@ def normalize_posting_records(recs: DataFrame) -> DataFrame:
     """
     types = _raw_field_types()
     v = F.col("value")
-    paths = [*_TEXT_OR_OBJECT, "company", "detail"]
+    paths = [*_TEXT_OR_OBJECT, "company", "detail", "recruitment_process", "dates", "url"]
     # one lambda over all members, so that its code is generated once
     plain = F.transform(F.array(*[V.member(v, f"$.{path}") for path in paths]),
                         lambda m: F.when(~V.is_object(m), clean(V.text(m))))
@@ -161,10 +161,12 @@ def normalize_posting_records(recs: DataFrame) -> DataFrame:
 
     outer = {name: F.struct(*[part(p) for p in _TEXT_OR_OBJECT if p.startswith(name)]) for name in ("position", "work_condition")}
     company = F.coalesce(text["company"], clean(F.col("company.name")))
-    staged = read.withColumns({**outer, "_company": company, "_detail": text["detail"]})
-    return (staged.select("file_name", "line_no", "elem", "_detail",
+    whole_text = {"description": "detail", "process": "recruitment_process", "deadline": "dates", "url": "url"}
+    staged = read.withColumns({**outer, "_company": company, **{f"_{column}": text[path] for column, path in whole_text.items()}})
+    return (staged.select("file_name", "line_no", "elem", *[f"_{column}" for column in whole_text],
                           *_normalize_columns(F.col("_title"), F.col("_company"), F.col("_raw_id")))
-            .withColumn("description", F.coalesce("_detail", "description")).drop("_detail")
+            .withColumns({column: F.coalesce(f"_{column}", column) for column in whole_text})
+            .drop(*[f"_{column}" for column in whole_text])
             .filter(F.col("title").isNotNull()))
 
 

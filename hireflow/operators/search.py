@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from hireflow.functions.text import tokens
 from hireflow.operators.joins import theta_join
 from hireflow.operators.postings import compose_search_text, search_text_column
+from hireflow.sources.sinks import materialize
 from hireflow.sources.tables import spread
 
 TEXT_FIELDS = ["title", "description", "requirements", "preferred", "benefits", "search_text"]
@@ -49,18 +50,23 @@ def page_rows(matches: DataFrame, requests: DataFrame, order: list[Column],
     """Rank each request's matches, count them, and keep the requested page.
 
     ``matches`` has (request_id, job_id, <order columns>); ``requests`` has
-    (request_id, page, size) already validated.  The ranking keeps at most the
-    largest requested position per request; the total comes from a separate
-    partial count, so neither step holds all matches of a request in one task.
+    (request_id, page, size) already validated.  Requests for a page beyond
+    their last match get no rows and drop out before anything is ranked, so
+    however deep such a page is, it doesn't lengthen the others' rankings.
+    The counts come from a separate partial aggregate; no step holds all
+    matches of a request in one task.
     """
-    last = _max_position(requests, F.col(page_col) * F.col(size_col))
     totals = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
+    size = F.col(size_col).cast("long")
+    asked = materialize(requests.select("request_id", ((F.col(page_col) - 1) * size).alias("before"), size.alias("rows"))
+                                .join(totals, "request_id").where("before < total"))
+    last = _max_position(asked, F.least(F.col("before") + F.col("rows"), "total"))
     w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = matches.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(max(last, 1)))
-    lo = (F.col(page_col) - 1) * F.col(size_col)
-    return (ranked.join(requests.select("request_id", page_col, size_col), "request_id")
-            .filter((F.col("rank") > lo) & (F.col("rank") <= lo + F.col(size_col)))
-            .join(totals, "request_id"))
+    ranked = (matches.join(asked.select("request_id"), "request_id", "left_semi")
+                     .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(max(last, 1))))
+    return (ranked.join(asked, "request_id")
+                  .filter((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("rows")))
+                  .drop("before", "rows"))
 
 
 def catalog_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import merge, postings, search
+from hireflow.operators import merge, pages, postings, search
 from hireflow.plans.base import out_path, publish_report, run_time, table
 from hireflow.plans.search import read_search_index, store_search_index
 from hireflow.sources import jsonl
+from hireflow.sources.buckets import BucketTable
 from hireflow.sources.schemas import JOB_CATALOG
 from hireflow.sources.sinks import materialize, read_versioned, write_versioned
 
@@ -116,6 +117,17 @@ def _for_index(normalized: DataFrame, as_of: dt.datetime) -> DataFrame:
     return materialize(postings.stamp_catalog(last, as_of))
 
 
+def _import_counts(spark: SparkSession, root: str, recs: DataFrame) -> DataFrame:
+    """One row (files, parsed, imported, skipped) over the import folder's records."""
+    v = F.col("value")
+    title = F.when(F.col("scraper"), postings.scraped_title(v)).otherwise(postings.posting_title_from_record(v))
+    files = table(spark, root, "posting_lines").filter(F.col("file_name").endswith(".jsonl"))
+    return materialize(files.agg(F.count_distinct("file_name").alias("files"))
+                       .crossJoin(recs.agg(F.count_if(title.isNotNull()).alias("parsed"),
+                                           F.count_if(title.isNull()).alias("skipped")))
+                       .select("files", "parsed", F.col("parsed").alias("imported"), "skipped"))
+
+
 def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Import every JSON-lines file: normalise by dialect, upsert into the catalog, index, count.
 
@@ -124,13 +136,7 @@ def posting_import_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     """
     as_of = as_of or run_time()
     recs = _import_records(spark, root)
-    v = F.col("value")
-    title = F.when(F.col("scraper"), postings.scraped_title(v)).otherwise(postings.posting_title_from_record(v))
-    files = table(spark, root, "posting_lines").filter(F.col("file_name").endswith(".jsonl"))
-    counts = materialize(files.agg(F.count_distinct("file_name").alias("files"))
-                         .crossJoin(recs.agg(F.count_if(title.isNotNull()).alias("parsed"),
-                                             F.count_if(title.isNull()).alias("skipped")))
-                         .select("files", "parsed", F.col("parsed").alias("imported"), "skipped"))
+    counts = _import_counts(spark, root, recs)
     if counts.first()["parsed"] == 0:
         return counts
     normalized = _normalized(recs)
@@ -162,3 +168,56 @@ def catalog_index_drift(spark: SparkSession, root: str) -> DataFrame:
     _load_service_index(spark, root, normalized, as_of)
     documents, _ = read_search_index(spark, _SERVICE_INDEX)
     return search.index_drift(_merged_catalog(spark, root, normalized, as_of), documents)
+
+
+def live_catalog_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """A day of the live catalog: upload postings, import the folder, then count detail views.
+
+    Each change reads the version that the one before stored, and rewrites
+    only the buckets whose postings it touches.
+    """
+    as_of = as_of or run_time()
+    catalog = BucketTable(spark, out_path(spark, "tables", "live_catalog"), "id")
+    version = catalog.replace(table(spark, root, "job_catalog").withColumn("view_count", F.col("view_count").cast("long")))
+
+    uploaded = materialize(postings.normalize_postings(table(spark, root, "raw_postings")))
+    version = catalog.change(uploaded, lambda old: merge.merge_postings(old, uploaded, as_of), version)
+
+    recs = _import_records(spark, root)
+    publish_report(spark, _import_counts(spark, root, recs), "live_catalog_import")
+    imported = _normalized(recs).drop("scraper")
+    version = catalog.change(imported, lambda old: merge.merge_postings(old, imported, as_of, order=_RECORD_ORDER), version)
+
+    reads = table(spark, root, "behavior_events").filter(F.col("event_type") == "job_detail_view").select("job_id")
+    read_ids = reads.select(F.col("job_id").alias("id")).distinct()
+    version = catalog.change(read_ids, lambda old: merge.merge_view_counts(old, reads), version)
+    return catalog.read(version)
+
+
+def career_crawl_run(spark: SparkSession, root: str) -> DataFrame:
+    """From each company's career page to its posting pages; postings that aren't saved yet are appended.
+
+    Also kept are the companies with their career pages, the counts of saved
+    and skipped postings, and the number of stored postings per company.
+    """
+    companies, found = pages.crawl_postings(table(spark, root, "fetched_pages"))
+    found = materialize(found)
+    write_versioned(companies, out_path(spark, "tables", "career_companies"))
+    target = out_path(spark, "tables", "career_postings")
+    saved = read_versioned(spark, target, schema=found.schema)
+    key = ["company_id", "company_url"]
+    fresh = found if saved is None else found.join(saved.select(key), key, "left_anti")
+    stored = write_versioned(fresh if saved is None else saved.unionByName(fresh), target)
+    publish_report(spark, found.agg(F.count(F.lit(1)).alias("found")).crossJoin(fresh.agg(F.count(F.lit(1)).alias("saved")))
+                   .select("saved", (F.col("found") - F.col("saved")).alias("skipped")), "career_crawl_counts")
+    publish_report(spark, spark.read.parquet(stored).groupBy("company_id").agg(F.count(F.lit(1)).alias("postings")), "career_postings_per_company")
+    return found
+
+
+def import_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of JSON-lines files, store its records and rejected lines, and report per file."""
+    lines = jsonl.read_numbered_lines(spark, folder)
+    scanned = materialize(jsonl.scan_jsonl_tolerant(lines))
+    write_versioned(scanned.where("ok").drop("ok"), out_path(spark, "tables", "import_records"))
+    write_versioned(scanned.where("NOT ok").select("file_name", "line_no"), out_path(spark, "tables", "import_rejects"))
+    return jsonl.file_report(lines, scanned)

@@ -104,6 +104,11 @@ SEARCH_REQUESTS = (
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
+FETCHED_PAGES = (
+    "page_id BIGINT, company_id BIGINT, company_name STRING, url STRING, html STRING, "
+    "model_reply STRING, fetched_at TIMESTAMP_NTZ"
+)
+
 SCHEMAS = {
     "behavior_events": BEHAVIOR_EVENTS,
     "session_logs": SESSION_LOGS,
@@ -118,4 +123,5 @@ SCHEMAS = {
     "model_replies": MODEL_REPLIES,
     "search_requests": SEARCH_REQUESTS,
     "pages": PAGES,
+    "fetched_pages": FETCHED_PAGES,
 }
