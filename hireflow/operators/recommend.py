@@ -87,9 +87,17 @@ def vector_search(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
     if not post_filter:
         return top.select("request_id", F.col("rank").cast("int").alias("rank"),
                           F.col("iid").alias("job_id"), "score")
+    return filter_ranked(top, req, catalog).orderBy("request_id", "rank")
+
+
+def filter_ranked(top: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Drop ranked postings that fail a filter of their request, and number the rest: (request_id, rank, job_id, score).
+
+    ``top`` has (request_id, iid, rank, score).
+    """
     cat = catalog.select(F.col("id").alias("iid"), F.col("location").alias("c_loc"),
                          F.col("job_type").alias("c_jt"), F.col("career_type").alias("c_ct"))
-    f = req.select("request_id", "location", "job_type", "career_type")
+    f = requests.select("request_id", "location", "job_type", "career_type")
 
     def ok(p: str, c: str) -> Column:
         return F.col(p).isNull() | (F.col(p) == "") | (F.col(c) == F.col(p))
@@ -97,9 +105,7 @@ def vector_search(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,
     kept = (top.join(cat, "iid").join(f, "request_id")
             .filter(ok("location", "c_loc") & ok("job_type", "c_jt") & ok("career_type", "c_ct")))
     w = Window.partitionBy("request_id").orderBy("rank")
-    return (kept.select("request_id", F.row_number().over(w).cast("int").alias("rank"),
-                        F.col("iid").alias("job_id"), "score")
-            .orderBy("request_id", "rank"))
+    return kept.select("request_id", F.row_number().over(w).cast("int").alias("rank"), F.col("iid").alias("job_id"), "score")
 
 
 def vector_search_ann(requests: DataFrame, catalog: DataFrame, vectors: DataFrame,

@@ -71,6 +71,8 @@ def _topk_block(k: int, exclude_self: bool):
         if exclude_self:
             same = qids[:, None] == iids[None, :]
             scores = np.where(same, -np.inf, scores)
+        if "before_day" in q:
+            scores = np.where(it["day"].to_numpy()[None, :] < q["before_day"].to_numpy()[:, None], scores, -np.inf)
         kk = min(k, scores.shape[1])
         kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1:kk]
         keep = scores >= kth
@@ -80,8 +82,7 @@ def _topk_block(k: int, exclude_self: bool):
             tied = part == best
             room = kk - (part > best).sum(axis=1, keepdims=True)
             keep[crowded] = (part > best) | (tied & (tied.cumsum(axis=1) <= room))
-        if exclude_self:
-            keep &= np.isfinite(scores)
+        keep &= np.isfinite(scores)
         rows, cols = np.nonzero(keep)
         return pd.DataFrame({"qid": qids[rows], "iid": iids[cols], "score": scores[rows, cols]})
     return run
@@ -211,18 +212,26 @@ def cosine_topk_approx(queries: DataFrame, items: DataFrame, k: int, *, exclude_
     centres = _cell_centres(it, n, cells)
     q = materialize(_nearest_cells(q, "qid", centres, searched))
     it = materialize(_nearest_cells(it, "iid", centres, 1))
+    return search_cells(q, it, k, exclude_self=exclude_self, block_rows=block_rows)
+
 
+def search_cells(q: DataFrame, it: DataFrame, k: int, *, exclude_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The k best items per query among those that share a ``cell`` with it: (qid, iid, score, rank).
+
+    ``q`` has (qid, vec, cell) with a row per cell to search, ``it`` (iid, vec,
+    cell); both should be stored.  With ``before_day`` in ``q`` and ``day`` in
+    ``it``, only items of earlier days count.
+    """
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
 
-    sizes = F.broadcast(blocks(q, "q_blocks").join(blocks(it, "i_blocks"), "cell"))  # at most MAX_CELLS rows
+    sizes = blocks(q, "q_blocks").join(blocks(it, "i_blocks"), "cell")  # one row per cell
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     one = lambda id_col, count: F.pmod(F.xxhash64(id_col), F.col(count))
     key = ["cell", "qb", "ib"]
-    qs = q.join(sizes, "cell").withColumn("qb", one("qid", "q_blocks")).withColumn("ib", every("i_blocks"))
-    its = it.join(sizes, "cell").withColumn("ib", one("iid", "i_blocks")).withColumn("qb", every("q_blocks"))
-    found = (qs.select(*key, "qid", "vec").groupBy(key).cogroup(its.select(*key, "iid", "vec").groupBy(key))
-               .applyInPandas(_topk_block(k, exclude_self), _CAND_SCHEMA))
+    qs = q.join(sizes, "cell").withColumn("qb", one("qid", "q_blocks")).withColumn("ib", every("i_blocks")).drop("q_blocks", "i_blocks")
+    its = it.join(sizes, "cell").withColumn("ib", one("iid", "i_blocks")).withColumn("qb", every("q_blocks")).drop("q_blocks", "i_blocks")
+    found = qs.groupBy(key).cogroup(its.groupBy(key)).applyInPandas(_topk_block(k, exclude_self), _CAND_SCHEMA)
     return _rank(found, k)
 
 

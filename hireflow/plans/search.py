@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.operators import facets, recommend, search
+from hireflow.operators.vector_index import VectorIndex
 from hireflow.plans.base import out_path, table
 from hireflow.sources.sinks import (commit_version, current_version, materialize, new_version_name, read_versioned,
                                     write_versioned)
@@ -92,6 +95,24 @@ def vector_search_ann(spark: SparkSession, root: str) -> DataFrame:
                                        table(spark, root, "text_vectors"))
 
 
+def stored_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """Add the catalog's new postings to the stored vector index, then answer every semantic request from it.
+
+    A request meets the postings created before its day.  The index belongs to
+    the data folder; a later run fits nothing and adds only what is new.
+    """
+    catalog, vectors = table(spark, root, "job_catalog"), table(spark, root, "text_vectors")
+    index = VectorIndex(spark, out_path(spark, "tables", f"vector_index-{hashlib.sha256(root.encode()).hexdigest()[:12]}"))
+    index.add(recommend.posting_vectors(catalog, vectors).join(catalog.select(F.col("id").alias("iid"), F.to_date("created_at").alias("day")), "iid"))
+    requests = (table(spark, root, "search_requests").where("kind = 'semantic'")
+                .withColumn("k", F.coalesce("k", F.lit(10))).where("k >= 1"))
+    asked = requests.select(F.col("request_id").cast("string").alias("qid"), F.to_date("requested_at").alias("day"), "k")
+    queries = recommend.request_vectors(requests, vectors).join(asked, "qid")
+    top = index.search(queries.select("qid", "vec", "day"), max(search._max_position(requests, F.col("k")), 1))
+    top = top.join(asked, "qid").where("rank <= k").withColumn("request_id", F.col("qid").cast("long"))
+    return recommend.filter_ranked(top, requests, catalog).select("request_id", "job_id", "rank", "score")
+
+
 def fallback_search(spark: SparkSession, root: str) -> DataFrame:
     """Vector results where there are any, else BM25 keyword results with the same k."""
     requests = table(spark, root, "search_requests")
