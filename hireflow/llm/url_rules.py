@@ -48,6 +48,22 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.isin("host:", "path:")))
 
 
+def token_items(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """One row with ``items``, a map from each frequent token to the item that stands for it.
+
+    Tokens that occur in exactly the same labelled URLs share an item, the
+    first of them.  Otherwise mining would list every combination of them,
+    twice as many with each further token.  The support bounds the map.
+    """
+    least = F.ceil(F.lit(labelled.count()) * min_support)
+    numbered = labelled.select("tokens", F.xxhash64(F.monotonically_increasing_id()).alias("url"))
+    seen = (numbered.select("url", F.explode("tokens").alias("token"))
+                    .groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("url").alias("urls")).where(F.col("n") >= least))
+    together = seen.groupBy("n", "urls").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    pairs = together.select(F.explode("tokens").alias("token"), F.col("tokens")[0].alias("item"))
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("token", "item"))).alias("items"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``needs`` (tokens), ``says`` (verdict) and ``confidence`` from rows with ``tokens`` and ``verdict``.
 
@@ -83,16 +99,18 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "
     NULL and malformed ones.
     """
     fields = ["host", "path", "rule", "verdict"]
-    rows = with_host_and_path(pages.drop(*[f for f in fields if f != url_col]), url_col)
-    rows = (rows.withColumn("__given", given_rule(F.col("host"), F.col("path"), rules))
+    whole = F.struct(F.lit(None).alias("__none"), *[F.col(f"`{c}`") for c in pages.columns if c not in fields]).alias("row")
+    rows = with_host_and_path(pages.select(whole, F.col(url_col).alias("url")))
+    rows = (rows.withColumn("given", given_rule(F.col("host"), F.col("path"), rules))
                 .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    labelled = rows.where("__given is not null").select("tokens", F.col("__given.verdict").alias("verdict"))
+    items = token_items(rows.where("given is not null").select("tokens"), min_support).checkpoint()
+    rows = (rows.crossJoin(F.broadcast(items))  # one row, at most 1 / min_support tokens per token of a URL
+                .withColumn("tokens", F.array_distinct(F.array_compact(F.transform("tokens", lambda t: F.try_element_at("items", t))))).drop("items"))
+    labelled = rows.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict"))
     mined = mine_rules(labelled, min_support, min_confidence).checkpoint()
-    used = mined.select(F.explode("needs").alias("token")).agg(F.sort_array(F.collect_set("token")).alias("__used"))
-    rows = (rows.crossJoin(F.broadcast(used))  # one row, at most 1 / min_support tokens per token of a URL
-                .withColumn("known", F.sort_array(F.array_intersect("tokens", "__used"))))
-    judged = judge_by_rules(rows.where("__given is null"), mined)
-    carried = [c for c in pages.columns if c not in fields]
+    used = mined.select(F.explode("needs").alias("token")).agg(F.sort_array(F.collect_set("token")).alias("used"))
+    rows = rows.crossJoin(F.broadcast(used)).withColumn("known", F.sort_array(F.array_intersect("tokens", "used")))
+    judged = judge_by_rules(rows.where("given is null"), mined)
     return (rows.join(judged, "known", "left")
-                .select(*[F.col(f"`{c}`") for c in carried], "host", "path", F.col("__given.rule").alias("rule"),
-                        F.coalesce("__given.verdict", "judged", F.lit(ALLOW)).alias("verdict")))
+                .select("row.*", "host", "path", F.col("given.rule").alias("rule"),
+                        F.coalesce("given.verdict", "judged", F.lit(ALLOW)).alias("verdict")).drop("__none"))
