@@ -263,21 +263,27 @@ def bm25(requests: DataFrame, docs: DataFrame, k: Column, max_k: int) -> DataFra
     return _bm25_ranked(requests, postings, field_stats, companies, k, max_k)
 
 
-def bm25_indexed(requests: DataFrame, index: DataFrame, k: Column, max_k: int) -> DataFrame:
+def field_statistics(index: DataFrame) -> DataFrame:
+    """Documents ``N`` and mean tokens ``avgdl`` of each text field in the rows of ``term_index``."""
+    # the shares tf / length of a document's terms add up to 1, so their sum counts the documents
+    docs = F.round(F.sum(F.col("tf") / F.col("length")))
+    return (index.filter(F.col("field").isin(*BM25_TEXT_FIELDS)).groupBy("field")
+                 .agg(docs.alias("N"), (F.sum("tf") / docs).alias("avgdl")))
+
+
+def bm25_indexed(requests: DataFrame, index: DataFrame, k: Column, max_k: int, statistics: DataFrame | None = None) -> DataFrame:
     """BM25 top-k per request over the rows of ``term_index``: (request_id, rank, job_id, score).
 
     ``requests`` has (request_id, keyword) plus the per-request ``k`` column.
     Each text field is scored with k1 = 1.2 and b = 0.75 against its own
     statistics; company matches only the whole keyword; the best boosted
-    field is the score.
+    field is the score.  Given the stored ``field_statistics``, a search reads
+    only the terms that requests ask for.
     """
-    postings = index.filter(F.col("field").isin(*BM25_TEXT_FIELDS))
-    # the shares tf / length of a document's terms add up to 1, so their sum counts the documents
-    docs = F.round(F.sum(F.col("tf") / F.col("length")))
-    field_stats = postings.groupBy("field").agg(docs.alias("N"), (F.sum("tf") / docs).alias("avgdl"))
     companies = index.filter("field = 'company'").select(F.col("term").alias("company"), "doc_id")
-    asked = postings.join(_request_terms(requests).select("term").distinct(), "term", "left_semi")
-    return _bm25_ranked(requests, asked, field_stats, companies, k, max_k)
+    asked = (index.filter(F.col("field").isin(*BM25_TEXT_FIELDS))
+                  .join(_request_terms(requests).select("term").distinct(), "term", "left_semi"))
+    return _bm25_ranked(requests, asked, statistics or field_statistics(index), companies, k, max_k)
 
 
 def _bm25_ranked(requests: DataFrame, postings: DataFrame, field_stats: DataFrame, companies: DataFrame,
@@ -313,13 +319,13 @@ def eval_requests(requests: DataFrame) -> DataFrame:
     return requests.filter((F.col("kind") == "eval") & F.col("keyword").isNotNull() & (F.col("keyword") != ""))
 
 
-def bm25_search(requests: DataFrame, index: DataFrame) -> DataFrame:
+def bm25_search(requests: DataFrame, index: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """Relevance top-k for evaluation requests (k from the request, 10 when NULL)."""
     req = eval_requests(requests).withColumn("k", F.coalesce("k", F.lit(10)))
     max_k = _max_position(req, F.col("k"))
     if max_k <= 0:
         return req.sparkSession.createDataFrame([], "request_id BIGINT, rank INT, job_id STRING, score DOUBLE")
-    return bm25_indexed(req, index, F.col("k"), max_k).orderBy("request_id", "rank")
+    return bm25_indexed(req, index, F.col("k"), max_k, statistics).orderBy("request_id", "rank")
 
 
 def _sql_contains(col: str, param: str) -> str:

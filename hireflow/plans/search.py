@@ -72,6 +72,14 @@ def catalog_terms(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def term_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the catalog's text fields, stored once per state of the catalog like its terms."""
+    target = out_path(spark, "tables", f"catalog_term_statistics-{table_version(table(spark, root, 'job_catalog'))}")
+    if current_version(spark, target) is None:
+        write_versioned(search.field_statistics(catalog_terms(spark, root)), target)
+    return read_versioned(spark, target)
+
+
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     return search.catalog_search(table(spark, root, "search_requests"), table(spark, root, "job_catalog"))
 
@@ -82,7 +90,7 @@ def keyword_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bm25_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.bm25_search(table(spark, root, "search_requests"), catalog_terms(spark, root))
+    return search.bm25_search(table(spark, root, "search_requests"), catalog_terms(spark, root), term_statistics(spark, root))
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +134,8 @@ def fallback_search(spark: SparkSession, root: str) -> DataFrame:
     max_k = search._max_position(rest, F.col("k"))
     out = vec
     if max_k > 0:
-        kw = search.bm25_indexed(rest, catalog_terms(spark, root), F.col("k"), max_k).withColumn("mode", F.lit("keyword"))
+        kw = (search.bm25_indexed(rest, catalog_terms(spark, root), F.col("k"), max_k, term_statistics(spark, root))
+              .withColumn("mode", F.lit("keyword")))
         out = vec.unionByName(kw)
     return out.select("request_id", "mode", "rank", "job_id", "score").orderBy("request_id", "rank")
 
