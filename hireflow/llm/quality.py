@@ -10,7 +10,6 @@ gets the same verdict wherever and whenever it is scored.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-#: N-gram buckets of a small corpus; their number grows as distinct n-grams do, about with the root of the words.
-MIN_BUCKETS_LOG2 = 14
-_BUCKETS_PER_ROOT = 4
-_BYTES_PER_WORD = 6
+#: N-gram buckets, as a power of two.  Each task reports one sum per bucket, so more of them for a larger corpus would
+#: let the sums outgrow the texts.
+BUCKETS_LOG2 = 14
 #: Lowest mean log-likelihood ratio per n-gram (in nats) of a text that stays.
 MIN_RATIO = -0.08
 MIN_WORDS = 10
@@ -48,12 +46,6 @@ def _ngram_buckets(hashes: np.ndarray, buckets_log2: int) -> np.ndarray:
     return (np.concatenate([hashes, pairs]) >> np.uint64(64 - buckets_log2)).astype(np.int64)
 
 
-def buckets_log2(texts: DataFrame, text_col: str = "text") -> int:
-    """How many buckets, as a power of two, suit a corpus of this size: 2^19 for 30 GB, 2^25 for 100 TB."""
-    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(MIN_BUCKETS_LOG2, round(math.log2(_BUCKETS_PER_ROOT * math.sqrt(size / _BYTES_PER_WORD + 1))))
-
-
 def _repeated_words(hashes: np.ndarray) -> int:
     """Words that lie in a window occurring at least twice in the text."""
     n = len(hashes) - WINDOW + 1
@@ -78,7 +70,7 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def ngram_totals(texts: DataFrame, buckets_log2: int = MIN_BUCKETS_LOG2, text_col: str = "text") -> np.ndarray:
+def ngram_totals(texts: DataFrame, buckets_log2: int = BUCKETS_LOG2, text_col: str = "text") -> np.ndarray:
     """Occurrences of each n-gram bucket over all rows; NULL texts add nothing.
 
     Each task sums its rows into one vector, so what is shuffled and brought
