@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.operators import clicks, funnel, quality
+from hireflow.operators import clicks, funnel, quality, sessions, uplift
 from hireflow.plans.base import publish_report, table
 from hireflow.sources.sinks import materialize
 from hireflow.sources.tables import require_rows
@@ -58,6 +58,18 @@ def recommendation_click_report(spark: SparkSession, root: str) -> DataFrame:
     return publish_report(spark, clicks.recommendation_clicks(table(spark, root, "session_logs")), "recommendation_clicks")
 
 
+def search_demand_report(spark: SparkSession, root: str) -> DataFrame:
+    return publish_report(spark, sessions.search_demand(table(spark, root, "session_logs")), "search_demand")
+
+
+def co_viewed_postings(spark: SparkSession, root: str) -> DataFrame:
+    return publish_report(spark, sessions.co_viewed(table(spark, root, "session_logs")), "co_viewed_postings")
+
+
+def ai_uplift_report(spark: SparkSession, root: str) -> DataFrame:
+    return publish_report(spark, uplift.ai_uplift(table(spark, root, "behavior_events")), "ai_uplift")
+
+
 _FUNNEL_COLUMNS = ["event_type", "is_ai_recommended", "region", "session_duration", "view_id",
                    "match_score", "timestamp"]
 

@@ -1,4 +1,4 @@
-"""Tables that change in place: keyed rows in hash buckets, with one manifest per version.
+"""Tables that change in place: keyed rows in buckets, with one manifest per version.
 
 A manifest lists for every bucket the folder that holds its rows.  A change
 rewrites only the buckets that its keys fall into; the next version's manifest
@@ -25,24 +25,38 @@ class OutdatedVersionError(RuntimeError):
 
 
 class BucketTable:
-    """A table under ``root`` with one row per ``key``; ``buckets`` should give files of some hundred megabytes."""
+    """A table under ``root``, found by ``key``; ``buckets`` should give files of some hundred megabytes.
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = BUCKETS) -> None:
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+    ``by`` places rows by an SQL expression of the key instead of its hash,
+    such as its day; the expression gives an integer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = BUCKETS, by: str | None = None) -> None:
+        self.spark, self.root, self.key, self.buckets, self.by = spark, root.rstrip("/"), key, buckets, by
+        self._known = 0
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        number = F.expr(self.by) if self.by else F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+        return number.cast("int")
 
     def version(self) -> int:
-        """The newest committed version; 0 before the first one."""
-        try:
-            return self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_versions/*").agg(F.max("version")).first()[0] or 0
-        except AnalysisException:  # nothing was written yet
-            return 0
+        """The newest committed version; 0 before the first one.
+
+        Versions have consecutive numbers, so a few looks beyond the last
+        known one find it, however many there are.
+        """
+        step = 1
+        while step:
+            if self._has_rows(f"{self.root}/_versions/{self._known + step}"):
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
 
     def folders(self, version: int) -> dict[int, str]:
         """Where each non-empty bucket of a version lies."""
-        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_versions/{version}").where("bucket >= 0").collect()
+        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_versions/{version}").where("folder IS NOT NULL").collect()
         return {row.bucket: row.folder for row in rows}  # one row per bucket
 
     def read(self, version: int | None = None) -> DataFrame:

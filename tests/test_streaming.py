@@ -59,28 +59,45 @@ def test_late_rows_dropped_and_upsert_replaces(spark, tmp_path):
         _write_batch(spark, src, n, rows)
     stats = str(tmp_path / "stats")
     live_counts.run_live_counts(spark, src, stats, str(tmp_path / "ckpt"), console=False, files_per_batch=1)
-    from hireflow.sources.sinks import read_versioned
-    got = {(r["window_start"], r["event_count"]) for r in read_versioned(spark, stats).collect()}
-    assert (base, 2) in got                      # second 5 arrived after the watermark passed: dropped
-    assert (base + dt.timedelta(seconds=30), 1) in got
-    assert (base + dt.timedelta(seconds=60), 1) in got
-    assert all(ws < base + dt.timedelta(seconds=120) for ws, _ in got)   # trailing windows stay open
+
+    def stored():
+        return sorted(map(tuple, live_counts.stats_table(spark, stats).read().drop("created_at").collect()), key=str)
+
+    got = {(r["window_start"], r["event_count"]) for r in live_counts.stats_table(spark, stats).read().collect()}
+    # the event at 5 s came after its window was closed
+    assert got == {(base, 2), (base + dt.timedelta(seconds=30), 1), (base + dt.timedelta(seconds=60), 1),
+                   (base + dt.timedelta(seconds=120), 2), (base + dt.timedelta(seconds=150), 1)}
+    report = [tuple(r) for r in live_counts.batch_reports(spark, stats).orderBy("batch").collect()]
+    assert report == [(0, 4, 1, 0, None), (1, 1, 0, 0, base - dt.timedelta(seconds=30)), (2, 1, 0, 0, base + dt.timedelta(seconds=65)),
+                      (3, 3, 0, 1, base + dt.timedelta(seconds=66))]
     # restart with nothing new: nothing changes
-    before = sorted(map(tuple, read_versioned(spark, stats).drop("created_at").collect()))
+    before = stored()
+    live_counts.run_live_counts(spark, src, stats, str(tmp_path / "ckpt"), console=False, files_per_batch=1)
+    assert stored() == before
+    # a later file goes on where the stream stopped, and rewrites its own day only
+    days = live_counts.stats_table(spark, stats)
+    first = days.folders(days.version())
+    _write_batch(spark, src, 4, [ev("j", at(86400)), ev("k", at(86401), ai=None)])
     live_counts.run_live_counts(spark, src, stats, str(tmp_path / "ckpt"), console=False, files_per_batch=1)
-    after = sorted(map(tuple, read_versioned(spark, stats).drop("created_at").collect()))
-    assert before == after
+    assert first.items() < days.folders(days.version()).items()
+    assert live_counts.batch_reports(spark, stats).agg(F.sum("received"), F.count("*")).first()[:] == (11, 5)
 
 
-def test_upsert_is_null_safe_and_replaces(spark):
+def test_counts_are_null_safe_and_repeatable(spark):
     t = dt.datetime(2026, 8, 1)
     cols = "window_start TIMESTAMP, window_end TIMESTAMP, event_type STRING, is_ai_recommended BOOLEAN, event_count BIGINT"
-    batch = spark.createDataFrame([(t, t, "view", None, 3)], cols)
-    first = live_counts.upsert_stats(None, batch, t)
-    again = live_counts.upsert_stats(first, batch, t)
-    assert again.count() == 1
-    changed = live_counts.upsert_stats(again, spark.createDataFrame([(t, t, "view", None, 5)], cols), t)
-    assert [r["event_count"] for r in changed.collect()] == [5]
+
+    def counts(*rows):
+        return spark.createDataFrame([(t, t, kind, None, n) for kind, n in rows], cols)
+
+    def shown(table):
+        return {r.event_type: r.event_count for r in table.collect()}
+
+    first = live_counts.add_counts(None, counts(("view", 3), (None, 1)), 0)
+    second = live_counts.add_counts(first, counts(("view", 5)), 1)
+    assert shown(second) == {"view": 8, None: 1}
+    assert shown(live_counts.add_counts(second, counts(("view", 5)), 1)) == {"view": 8, None: 1}   # the same batch again
+    assert shown(live_counts.add_counts(second, counts((None, 2)), 2)) == {"view": 8, None: 3}
 
 
 def test_dedupe_keeps_last_row(spark):
