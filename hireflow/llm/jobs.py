@@ -105,9 +105,7 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document."""
-    docs = _read(spark, root, "documents")
-    ranks = spark.sparkContext.broadcast(secret_scan.word_ranks(docs))
-    return docs.select("doc_id", secret_scan.scan_secrets(F.col("text"), ranks).alias("s")).select("doc_id", "s.*")
+    return secret_scan.scan_secrets(_read(spark, root, "documents"))
 
 
 def _held_out() -> Column:

@@ -7,7 +7,8 @@ attacker needs: dynamic programming splits it into words, dates, repeats,
 keyboard walks and brute-force spans so that the product of their guesses is
 smallest.  Placeholders such as ``changeme2024`` are cheap, real secrets aren't.
 Words cost their rank in the corpus, other characters the size of the alphabet
-that the value draws from.
+that the value draws from.  Ranks stay in a table, which is joined with the
+words that occur inside the values.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 #: Kinds in the order that settles equal starts; the last one is rated by guess cost.
 KINDS = ("assign", "access", "hex", "value")
@@ -56,41 +57,69 @@ _NEXT = {(a, b) for walk in _WALKS for way in (walk, walk[::-1]) for a, b in zip
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)\d\d\1\d\d|\d\d([-/.]?)\d\d\2(?:19|20)\d\d|(?:19|20)\d\d)")
 #: Characters of the longest unit whose repetition is looked for.
 _LONGEST_UNIT = 8
+#: Beginnings of words that are looked up at once in a long value.
+_STARTS = 4096
 #: Characters of each class that a value may draw from.
 _ALPHABETS = [(re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10),
               (re.compile(r"[!-/:-@\[-`{-~]"), 32), (re.compile(r"[^!-~]"), 100)]
 
+_SPANS = ArrayType(StructType().add("start", "long", False).add("kind", "integer", False).add("end", "long", False), False)
+_VALUES = ArrayType(StructType().add("start", "long").add("end", "long").add("value", "string"))
+_FOUND = (StructType().add("n_assign", "long").add("n_access", "long").add("n_hex", "long").add("base_sha256", "string")
+          .add("fixed", _SPANS).add("values", _VALUES))
 
-def word_ranks(texts: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Rank by frequency, over all texts, of each word that occurs inside a value in a credential context.
 
-    Such values themselves are not counted, so a secret that was copied often
-    doesn't become a word.  Equally frequent words share the last of their ranks.
+def word_ranks(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Each word of all texts with its rank by frequency (``word``, ``rank``).
+
+    Values in a credential context are not counted, so a secret that was copied
+    often doesn't become a word.  About equally frequent words share the last
+    of their ranks.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, inside = Counter(), set()
+            words = Counter()
             for text in batch["text"]:
                 low = (text or "").lower()
                 if any(hint in low for hint in _HINTS):
-                    for match in _CONTEXT.finditer(text):
-                        plain = match[1].lower().translate(_LEET)
-                        for run in _WORD.findall(plain):
-                            inside.update(run[i:j] for i in range(len(run)) for j in range(i + _SHORTEST, min(len(run), i + _LONGEST) + 1))
                     low = _CONTEXT.sub(" ", text).lower()
                 words.update(_WORD.findall(low))
-            names = list(words.keys() | inside)
-            yield pd.DataFrame({"word": names, "n": [words[w] for w in names], "inside": [w in inside for w in names]},
-                               dtype=object)
-
-    counts = (texts.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long, inside boolean")
-                   .groupBy("word").agg(F.sum("n").alias("n"), F.max("inside").alias("inside")).where("n > 0")
-                   .select("word", "inside", F.floor(F.log2("n") * _LEVELS).alias("level")).checkpoint())
-    ranks, seen = {}, 0
+            yield pd.DataFrame({"word": list(words), "n": list(words.values())}, dtype=object)
+
+    counts = (texts.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n"))
+                   .select("word", F.floor(F.log2("n") * _LEVELS).alias("level")).checkpoint())
+    ranks, seen = [], 0
     for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):  # a few hundred rows
         seen += n
-        ranks[level] = seen
-    return {word: ranks[level] for word, level in counts.where("inside").select("word", "level").collect()}
+        ranks.append((level, seen))
+    levels = counts.sparkSession.createDataFrame(ranks, "level long, rank long")
+    return counts.join(F.broadcast(levels), "level").select("word", "rank")
+
+
+def _words_inside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every piece of letters in a value that could be a word, a bounded number at a time."""
+    for batch in batches:
+        for number, value in zip(batch["number"], batch["value"], strict=True):
+            for run in _WORD.finditer(value.lower().translate(_LEET)):
+                for first in range(0, len(run[0]) - _SHORTEST + 1, _STARTS):
+                    part = run[0][first:first + _STARTS + _LONGEST]
+                    words = {part[i:j] for i in range(min(_STARTS, len(part))) for j in range(i + _SHORTEST, min(len(part), i + _LONGEST) + 1)}
+                    yield pd.DataFrame({"number": number, "word": list(words)})
+
+
+def hard_values(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The different texts in ``value`` that take too many guesses for anything but a secret."""
+    numbered = values.select("value").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    known = (numbered.mapInPandas(_words_inside, "number long, word string").join(ranks, "word")
+             .groupBy("number").agg(F.collect_set(F.struct("word", "rank")).alias("known")))
+
+    @F.pandas_udf("boolean")
+    def hard(texts: pd.Series, words: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([log10_guesses(text, {} if found is None else dict(zip(found, rank, strict=True))) >= MIN_LOG10_GUESSES
+                          for text, found, rank in zip(texts, words, places, strict=True)], dtype=bool)
+
+    return numbered.join(known, "number", "left").where(hard("value", "known.word", "known.rank")).select("value")
 
 
 def _run_ends(value: str, low: str) -> tuple[list[int], dict[int, list[int]]]:
@@ -145,35 +174,46 @@ def log10_guesses(value: str, ranks: Mapping[str, int] = {}) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, ranks: Mapping[str, int] = {}) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of all secrets by start, then kind; ends are exclusive."""
-    spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-    spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
+def fixed_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, place in KINDS, end) of what the fixed patterns find, in order; ends are exclusive."""
+    spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+    return sorted(spans + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)])
+
+
+def context_values(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, value) of all values in a credential context."""
     low = text.lower()
-    if any(hint in low for hint in _HINTS):
-        spans += [("value", *m.span(1)) for m in _CONTEXT.finditer(text) if log10_guesses(m[1], ranks) >= MIN_LOG10_GUESSES]
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    return [(*m.span(1), m[1]) for m in _CONTEXT.finditer(text)] if any(hint in low for hint in _HINTS) else []
 
 
-def _joined(spans: list[tuple[str, int, int]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+@F.pandas_udf(_FOUND)
+def _scan(texts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        spans = fixed_spans(text or "")
+        kinds = [kind for _, kind, _ in spans]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        rows.append((*map(kinds.count, range(3)), hashlib.sha256(listed.encode()).hexdigest(),
+                     [dict(zip(("start", "kind", "end"), span, strict=True)) for span in spans],
+                     [dict(zip(("start", "end", "value"), value, strict=True)) for value in context_values(text or "")]))
+    return pd.DataFrame(rows, columns=_FOUND.names, dtype=object)
 
 
-def scan_secrets(text: Column, ranks: Broadcast | None = None) -> Column:
-    """Struct of counts by fixed pattern, a digest of their spans, and all spans as ``kind:start:end``.
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, counts by fixed pattern, a digest of their spans, and all spans as ``kind:start:end``.
 
-    Positions count code points.  A NULL or empty text has no spans.  ``ranks``
-    holds what ``word_ranks`` found.
+    Positions count code points.  A NULL or empty text has no spans, and rows
+    with the same id or text are scanned each.  Other columns are not read.
     """
-    @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value in texts:
-            spans = find_secrets(value or "", ranks.value if ranks else {})
-            base = [span for span in spans if span[0] != "value"]
-            kinds = [kind for kind, _, _ in base]
-            rows.append((*map(kinds.count, KINDS[:3]), hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"], dtype=object)
-
-    return scan(text)
+    found = (docs.select(F.col(id_col).alias("id"), _scan(F.col(text_col)).alias("s"))
+             .select(F.monotonically_increasing_id().alias("row"), "id", "s.*").checkpoint())
+    rated = found.where(F.size("values") > 0)
+    values = rated.select("row", F.inline("values"))
+    secret = (values.join(hard_values(values, word_ranks(docs, text_col)), "value", "left_semi").groupBy("row")
+              .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("value")).alias("kind"), "end")).alias("hard")))
+    spans = F.array_sort(F.concat("fixed", F.coalesce("hard", F.array().cast(_SPANS))))
+    names = F.array(*map(F.lit, KINDS))
+    listed = F.array_join(F.transform(spans, lambda span: F.concat_ws(":", names[span.kind], span.start, span.end)), ",")
+    every = found.where(F.size("values") == 0).withColumn("hard", F.lit(None).cast(_SPANS)).unionByName(rated.join(secret, "row", "left"))
+    return every.select(F.col("id").alias(id_col), "n_assign", "n_access", "n_hex", "base_sha256", listed.alias("spans"))
