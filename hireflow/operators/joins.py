@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireflow.sources.sinks import materialize
 from hireflow.sources.tables import spread
 
 # Largest request side that is broadcast to every task, in rows and in characters.
@@ -37,15 +39,51 @@ def theta_join(small: DataFrame, big: DataFrame, cond: Column, max_broadcast_row
     return b.join(s, ["_block", "_part"]).where(cond).drop("_block", "_part")
 
 
-def newest_matches(patterns: DataFrame, key: list[str], big: DataFrame, cond: Column, k: int,
-                   time_col: str = "created_at", id_col: str = "id") -> DataFrame:
+def _pairs(texts: list[Column], number: int, character: str = ".") -> Column:
+    """Neighbouring characters in any of the lower-cased texts, each pair marked with the pattern's number."""
+    found = [F.regexp_extract_all(F.coalesce(F.lower(t), F.lit("")), F.lit(f"(?s)(?=({character}{{2}}))"), F.lit(1)) for t in texts]
+    return F.transform(F.array_distinct(F.concat(*found)), lambda pair: F.concat(F.lit(f"{number}:"), pair))
+
+
+def pattern_join(searches: DataFrame, big: DataFrame, looked_for: list[tuple[Column, list[Column]]], cond: Column,
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Inner join of distinct searches to the rows of a large table that hold their patterns.
+
+    ``looked_for`` lists each pattern ('%' any run, '_' any one character) with
+    the columns of ``big`` of which one must contain it whenever the pattern is
+    neither NULL nor empty; ``cond`` is the whole condition.  A text that
+    contains a pattern has all its pairs of neighbouring plain characters.  So
+    each search meets only the rows with its rarest pair, and ``cond`` decides
+    on those.  Pairs suit Korean, where many words have two characters.
+    Searches without a pair, such as '%' or none at all, meet every row.
+    """
+    big = spread(big)
+    of_search = F.concat(*[_pairs([pattern], i, "[^%_]") for i, (pattern, _) in enumerate(looked_for)])
+    of_row = F.concat(*[_pairs(texts, i) for i, (_, texts) in enumerate(looked_for)])
+    pairs = searches.select("*", F.explode_outer(of_search).alias("_pair"))
+    counts = (big.select(F.explode(of_row).alias("_pair")).join(pairs.select("_pair").distinct(), "_pair", "left_semi")
+                 .groupBy("_pair").agg(F.count(F.lit(1)).alias("_rows")))
+    rarest = F.min_by("_pair", F.struct(F.coalesce("_rows", F.lit(0)), "_pair"))
+    keyed = materialize(pairs.join(counts, "_pair", "left").groupBy(*searches.columns).agg(rarest.alias("_pair")))
+    with_pair, without = keyed.agg(F.count("_pair"), F.count_if(F.col("_pair").isNull())).first()
+    blocks = math.ceil(with_pair / max_broadcast_rows)
+    rows = big.select("*", F.explode(of_row).alias("_pair"))
+    found = [rows.join(F.broadcast(keyed.where(F.pmod(F.xxhash64(*searches.columns), F.lit(blocks)) == block)), "_pair")
+                 .where(cond).drop("_pair") for block in range(blocks)]
+    if without or not found:
+        found.append(theta_join(keyed.where("_pair IS NULL").drop("_pair"), big, cond))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def newest_matches(patterns: DataFrame, key: list[str], big: DataFrame, looked_for: list[tuple[Column, list[Column]]],
+                   cond: Column, k: int, time_col: str = "created_at", id_col: str = "id") -> DataFrame:
     """The k newest rows of ``big`` that match each row of ``patterns``: (key, id, time).
 
-    One pass over ``big``: every task keeps k rows per pattern before the
-    shuffle, so a pattern that matches most of the table stays cheap.
+    ``pattern_join`` finds the matches.  Every task keeps k rows per pattern
+    before the shuffle, so a pattern that matches most of the table stays cheap.
     """
     newest = Window.partitionBy(*key).orderBy(F.col(time_col).desc(), F.col(id_col))
-    return (theta_join(patterns, big, cond).select(*key, id_col, time_col)
+    return (pattern_join(patterns, big, looked_for, cond).select(*key, id_col, time_col)
             .withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= k).drop("_rank"))
 
 

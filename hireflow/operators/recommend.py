@@ -188,7 +188,8 @@ def rule_recommendations(surveys: DataFrame, catalog: DataFrame, k: int = 10) ->
         hit |= (F.col("criterion") == criterion) & F.coalesce(ilike_contains(F.col(column), F.col("value")), F.lit(False))
     value = ["criterion", "value"]
     cat = catalog.select("id", *CRITERIA.values(), "created_at")
-    newest = newest_matches(wanted.select(value).distinct(), value, cat, hit, k)
+    looked_for = [(F.when(F.col("criterion") == c, F.col("value")), [F.col(column)]) for c, column in CRITERIA.items()]
+    newest = newest_matches(wanted.select(value).distinct(), value, cat, looked_for, hit, k)
     return (merge_newest(wanted.join(newest, value), ["_survey", "user_id"], k)
             .select("user_id", "rank", F.col("id").alias("job_id")).orderBy("user_id", "rank"))
 

@@ -1,19 +1,21 @@
 """Catalog search: pattern listing, term index, keyword and BM25 retrieval.
 
 Requests are tables.  Keyword retrieval joins request terms to the term
-index (an inverted index stored as a DataFrame); pattern listing is a theta
-join behind a size check; paging is a per-request ``row_number`` bounded by
-the largest requested position so Spark can cut candidates map-side.
+index (an inverted index stored as a DataFrame); pattern listing meets only
+postings that share a pair of characters with the pattern.  Equal requests
+are matched once, and paging ranks only the days that a page touches.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hireflow.functions.text import tokens
-from hireflow.operators.joins import theta_join
+from hireflow.operators.joins import pattern_join
 from hireflow.operators.postings import compose_search_text, search_text_column
 from hireflow.sources.sinks import materialize
 from hireflow.sources.tables import spread
@@ -45,60 +47,95 @@ def _max_position(df: DataFrame, expr: Column) -> int:
     return int(row["m"] or 0)
 
 
-def page_rows(matches: DataFrame, requests: DataFrame, order: list[Column],
-              page_col: str = "page", size_col: str = "size") -> DataFrame:
-    """Rank each request's matches, count them, and keep the requested page.
+def _day(time: Column) -> Column:
+    """Number of a time's day; NULL times come before all others."""
+    return F.coalesce(F.unix_date(F.to_date(time)), F.lit(-(2**31)))
+
+
+def same_searches(requests: DataFrame, parameters: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Requests with the key ``search`` of their parameters, and each distinct search once.
 
-    ``matches`` has (request_id, job_id, <order columns>); ``requests`` has
-    (request_id, page, size) already validated.  Requests for a page beyond
-    their last match get no rows and drop out before anything is ranked, so
-    however deep such a page is, it doesn't lengthen the others' rankings.
-    The counts come from a separate partial aggregate; no step holds all
-    matches of a request in one task.
+    Many requests ask for the same, most often for everything, so matching
+    works on searches.  An empty parameter is the same as none.
     """
-    totals = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
-    size = F.col(size_col).cast("long")
-    asked = materialize(requests.select("request_id", ((F.col(page_col) - 1) * size).alias("before"), size.alias("rows"))
-                                .join(totals, "request_id").where("before < total"))
-    last = _max_position(asked, F.least(F.col("before") + F.col("rows"), "total"))
-    w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = (matches.join(asked.select("request_id"), "request_id", "left_semi")
-                     .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(max(last, 1))))
-    return (ranked.join(asked, "request_id")
-                  .filter((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("rows")))
-                  .drop("before", "rows"))
+    given = [F.when(F.col(p) != "", F.col(p)).alias(p) for p in parameters]
+    keyed = requests.withColumns({p: g for p, g in zip(parameters, given)})
+    keyed = keyed.withColumn("search", F.md5(F.to_json(F.struct(*parameters))))
+    return keyed.drop(*parameters), keyed.select("search", *parameters).distinct()
+
+
+def page_rows(matches: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requested page of each request's matches, newest first, then by id: (request_id, job_id, rank, total).
+
+    ``matches`` has distinct rows (search, job_id, created_at); ``requests`` has
+    (request_id, search, page, size), already validated, and may have ``until``:
+    then later matches don't count.  Matches are counted by day first.  These
+    counts tell which days a page touches, and only matches of those days are
+    ranked, so a deep page costs no more than the first and a page beyond the
+    last match costs nothing.
+    """
+    matches = matches.select("search", "job_id", "created_at", _day(F.col("created_at")).alias("_day"))
+    running = Window.partitionBy("search").orderBy(F.col("_day").desc())
+    days = materialize(matches.groupBy("search", "_day").agg(F.count(F.lit(1)).alias("_rows"))
+                              .withColumn("_newer", F.sum("_rows").over(running) - F.col("_rows"))
+                              .withColumn("_all", F.sum("_rows").over(Window.partitionBy("search"))))
+    if "until" in requests.columns:
+        requests = _with_later_matches(matches, days, requests)
+    else:
+        requests = requests.withColumn("_later", F.lit(0))
+    size = F.col("size").cast("long")
+    first = F.col("_later") + (F.col("page") - 1) * size
+    places = F.sequence(F.greatest("_first", "_newer") - F.col("_newer") + 1, F.least("_end", F.col("_newer") + F.col("_rows")) - F.col("_newer"))
+    pages = materialize(requests.select("request_id", "search", "_later", first.alias("_first"), (first + size).alias("_end"))
+                                .join(days, "search").where("_first < _end AND _newer < _end AND _newer + _rows > _first")
+                                .select("request_id", "search", "_day", places.alias("_places"), (F.col("_newer") - F.col("_later")).alias("_before"),
+                                        (F.col("_all") - F.col("_later")).alias("total")))
+    in_day = Window.partitionBy("search", "_day").orderBy(F.col("created_at").desc(), "job_id")
+    ranked = (matches.join(pages.select("search", "_day"), ["search", "_day"], "left_semi")
+                     .select("search", "_day", "job_id", F.row_number().over(in_day).cast("long").alias("_place")))
+    return (pages.withColumn("_place", F.explode("_places")).join(ranked, ["search", "_day", "_place"])
+                 .select("request_id", "job_id", (F.col("_before") + F.col("_place")).alias("rank"), "total"))
+
+
+def _with_later_matches(matches: DataFrame, days: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests with ``_later``, the number of their matches created after ``until``.
+
+    Whole days come from the counts by day.  Within the day itself, requests
+    and matches are put in one order of time, so they never multiply.
+    """
+    asked = requests.withColumn("_day", _day(F.col("until")))
+    whole = (asked.select("search", F.col("_day").alias("_asked")).distinct().join(days, "search").where("_day > _asked")
+                  .groupBy("search", F.col("_asked").alias("_day")).agg(F.sum("_rows").alias("_whole")))
+    order = (Window.partitionBy("search", "_day").orderBy(F.col("_time").desc(), "_match")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    times = asked.select("search", "_day", F.col("until").alias("_time"), F.lit(0).alias("_match")).distinct()
+    part = (times.unionByName(matches.select("search", "_day", F.col("created_at").alias("_time"), F.lit(1).alias("_match")))
+                 .withColumn("_part", F.sum("_match").over(order)).where("_match = 0")
+                 .select("search", F.col("_time").alias("until"), "_part"))
+    return (asked.join(whole, ["search", "_day"], "left").join(part, ["search", "until"])
+                 .withColumn("_later", F.coalesce("_whole", F.lit(0)) + F.col("_part")).drop("_day", "_whole", "_part"))
+
+
+#: Parameters of a catalog request and the posting columns that each is looked for in.
+CATALOG_PARAMETERS = {"keyword": ["title", "company", "description"], "location": ["location"], "job_type": ["job_type"],
+                      "career_type": ["career_type"], "education": ["education"]}
 
 
 def catalog_search(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog list requests: keyword and four filters as patterns, newest first, paged."""
     req = (requests.filter(F.col("kind") == "catalog")
-           .select("request_id", "keyword", "location", "job_type", "career_type", "education",
+           .select("request_id", *[F.lower(p).alias(p) for p in CATALOG_PARAMETERS],
                    F.coalesce("page", F.lit(1)).alias("page"), F.coalesce("size", F.lit(20)).alias("size")))
     req = req.filter((F.col("page") >= 1) & (F.col("size") >= 1) & (F.col("size") <= 100))
-    low = F.lower
-    cat = spread(catalog).select(F.col("id").alias("job_id"), low("title").alias("c_title"),
-                         low("company").alias("c_company"), low("description").alias("c_desc"),
-                         low("location").alias("c_location"), low("job_type").alias("c_job_type"),
-                         low("career_type").alias("c_career_type"), low("education").alias("c_education"),
-                         F.col("created_at").alias("c_created_at"))
-    params = ["keyword", "location", "job_type", "career_type", "education"]
-    req = req.select("request_id", "page", "size", *[F.lower(p).alias(p) for p in params])
-
-    def cond(param: str, *cols: str) -> Column:
-        p = F.col(param)
-        hit = None
-        for c in cols:
-            m = F.coalesce(ilike_contains(F.col(c), p, lowered=True), F.lit(False))
-            hit = m if hit is None else hit | m
-        return p.isNull() | (p == "") | hit
-
-    match = (cond("keyword", "c_title", "c_company", "c_desc") & cond("location", "c_location")
-             & cond("job_type", "c_job_type") & cond("career_type", "c_career_type")
-             & cond("education", "c_education"))
-    matches = theta_join(req.select("request_id", "keyword", "location", "job_type", "career_type",
-                                    "education"), cat, match) \
-        .select("request_id", "job_id", "c_created_at")
-    paged = page_rows(matches, req, [F.col("c_created_at").desc(), F.col("job_id").asc()])
+    req, searches = same_searches(req, list(CATALOG_PARAMETERS))
+    columns = sorted({c for cs in CATALOG_PARAMETERS.values() for c in cs})
+    cat = catalog.select(F.col("id").alias("job_id"), "created_at", *[F.lower(c).alias(f"c_{c}") for c in columns])
+    looked_for = [(F.col(p), [F.col(f"c_{c}") for c in cs]) for p, cs in CATALOG_PARAMETERS.items()]
+    match = F.lit(True)
+    for pattern, texts in looked_for:
+        held = [F.coalesce(ilike_contains(text, pattern, lowered=True), F.lit(False)) for text in texts]
+        match &= pattern.isNull() | functools.reduce(Column.__or__, held)
+    paged = page_rows(pattern_join(searches, cat, looked_for, match), req)
     details = catalog.select(F.col("id").alias("job_id"), "title", "company", "created_at")
     return (paged.join(details, "job_id")
             .select("request_id", F.col("rank").cast("int").alias("rank"), "job_id", "total", "title",
@@ -171,43 +208,69 @@ def _request_terms(requests: DataFrame) -> DataFrame:
             .groupBy("request_id", "term").agg(F.count(F.lit(1)).alias("qtf")))
 
 
+KEYWORD_PARAMETERS = ["keyword", "location", "job_type", "career_type"]
+
+
 def keyword_search(requests: DataFrame, catalog: DataFrame, index: DataFrame) -> DataFrame:
     """Keyword requests: any-term match on title, description, requirements or exact company,
     exact filters, newest first, paged (recency, not relevance)."""
-    req = (requests.filter(F.col("kind") == "keyword")
-           .select("request_id", "keyword", "location", "job_type", "career_type",
-                   F.coalesce("page", F.lit(1)).alias("page"), F.coalesce("size", F.lit(20)).alias("size"))
-           .filter(F.col("page") >= 1))
-    has_kw = F.col("keyword").isNotNull() & (F.col("keyword") != "")
-    with_kw = req.filter(has_kw)
-    term_hits = (_request_terms(with_kw).join(
-        index.filter(F.col("field").isin("title", "description", "requirements")).select("term", "doc_id"),
-        "term").select("request_id", F.col("doc_id").alias("job_id")))
-    company_hits = (with_kw.select("request_id", F.col("keyword").alias("company"))
+    return (_keyword_pages(requests.filter(F.col("kind") == "keyword"), catalog, index)
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "job_id", "total")
+            .orderBy("request_id", "rank"))
+
+
+def search_exposure(requests: DataFrame, catalog: DataFrame, index: DataFrame) -> DataFrame:
+    """How often each posting was on a page that a keyword request showed: (job_id, appearances, users, best_rank).
+
+    Each request is answered from the postings that existed at its
+    ``requested_at``; without that time it shows nothing.  ``users`` counts
+    distinct known users, and ``best_rank`` is the posting's best position,
+    counted on over the pages.
+    """
+    asked = (requests.where("requested_at IS NOT NULL").withColumn("until", F.col("requested_at"))
+                     .withColumn("request_id", F.struct("request_id", "user_id")))
+    return (_keyword_pages(asked, catalog, index).select("job_id", "rank", "request_id.user_id")
+                 .groupBy("job_id", "user_id").agg(F.count(F.lit(1)).alias("appearances"), F.min("rank").alias("best_rank"))
+                 .groupBy("job_id").agg(F.sum("appearances").alias("appearances"), F.count("user_id").alias("users"),
+                                        F.min("best_rank").alias("best_rank")))
+
+
+def _keyword_pages(requests: DataFrame, catalog: DataFrame, index: DataFrame) -> DataFrame:
+    until = [c for c in ("until",) if c in requests.columns]
+    req = (requests.select("request_id", *KEYWORD_PARAMETERS, *until, F.coalesce("page", F.lit(1)).alias("page"),
+                           F.coalesce("size", F.lit(20)).alias("size"))
+                   .filter(F.col("page") >= 1))
+    req, searches = same_searches(req, KEYWORD_PARAMETERS)
+    return page_rows(_keyword_matches(searches, catalog, index), req)
+
+
+def _keyword_matches(searches: DataFrame, catalog: DataFrame, index: DataFrame) -> DataFrame:
+    """Postings of each distinct search: (search, job_id, created_at)."""
+    with_kw = searches.where("keyword IS NOT NULL")
+    terms = with_kw.select("search", F.explode(F.array_distinct(tokens(F.col("keyword")))).alias("term"))
+    term_hits = (terms.join(index.filter(F.col("field").isin("title", "description", "requirements")).select("term", "doc_id"),
+                            "term").select("search", F.col("doc_id").alias("job_id")))
+    company_hits = (with_kw.select("search", F.col("keyword").alias("company"))
                     .join(catalog.select("company", F.col("id").alias("job_id")), "company")
-                    .select("request_id", "job_id"))
+                    .select("search", "job_id"))
     kw_matches = term_hits.unionByName(company_hits).distinct()
     cat = catalog.select(F.col("id").alias("job_id"), F.col("location").alias("c_loc"),
                          F.col("job_type").alias("c_jt"), F.col("career_type").alias("c_ct"), "created_at")
 
     def filt(param: str, col: str) -> Column:
-        p = F.col(param)
-        return p.isNull() | (p == "") | (F.col(col) == p)
+        return F.col(param).isNull() | (F.col(col) == F.col(param))
 
     filters = filt("location", "c_loc") & filt("job_type", "c_jt") & filt("career_type", "c_ct")
-    a = (kw_matches.join(with_kw.select("request_id", "location", "job_type", "career_type"), "request_id")
-         .join(cat, "job_id").filter(filters).select("request_id", "job_id", "created_at"))
-    b = _profile_matches(req.filter(~has_kw), cat)
-    paged = page_rows(a.unionByName(b), req, [F.col("created_at").desc(), F.col("job_id").asc()])
-    return (paged.select("request_id", F.col("rank").cast("int").alias("rank"), "job_id", "total")
-            .orderBy("request_id", "rank"))
+    a = (kw_matches.join(with_kw.drop("keyword"), "search")
+         .join(cat, "job_id").filter(filters).select("search", "job_id", "created_at"))
+    return a.unionByName(_profile_matches(searches.where("keyword IS NULL"), cat))
 
 
-def _profile_matches(req: DataFrame, cat: DataFrame) -> DataFrame:
+def _profile_matches(searches: DataFrame, cat: DataFrame) -> DataFrame:
     """Postings matching exact filters where an empty filter means 'any'.
 
     Each posting is expanded to the 8 filter profiles it satisfies (each
-    column either its value or the wildcard), so requests join postings with
+    column either its value or the wildcard), so searches join postings with
     an equi-join instead of a nested loop.
     """
     star = F.lit("\u0000*")
@@ -224,9 +287,9 @@ def _profile_matches(req: DataFrame, cat: DataFrame) -> DataFrame:
         p = F.col(c)
         return F.when(p.isNull() | (p == ""), star).otherwise(p)
 
-    r = req.select("request_id", key("location").alias("k_loc"), key("job_type").alias("k_jt"),
+    r = searches.select("search", key("location").alias("k_loc"), key("job_type").alias("k_jt"),
                    key("career_type").alias("k_ct"))
-    return r.join(post, ["k_loc", "k_jt", "k_ct"]).select("request_id", "job_id", "created_at")
+    return r.join(post, ["k_loc", "k_jt", "k_ct"]).select("search", "job_id", "created_at")
 
 
 # ---------------------------------------------------------------------- BM25
@@ -372,3 +435,20 @@ SELECT k.request_id, CAST(rn AS INTEGER) AS rank, id AS job_id, total
 FROM k JOIN r USING (request_id) WHERE rn > (page - 1) * size AND rn <= page * size
 ORDER BY request_id, rank
 """
+
+SEARCH_EXPOSURE_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS n, * REPLACE (COALESCE(page, 1) AS page, COALESCE(size, 20) AS size)
+           FROM listing_requests WHERE COALESCE(page, 1) >= 1),
+m AS (SELECT r.n, r.user_id, r.page, r.size, c.id, row_number() OVER (PARTITION BY r.n ORDER BY c.created_at DESC, c.id) AS rn
+      FROM r JOIN job_catalog c ON c.created_at <= r.requested_at
+        AND (COALESCE(r.keyword, '') = ''
+             OR len(list_intersect({_TOK.format('r.keyword')},
+                                   list_concat({_TOK.format('c.title')}, {_TOK.format('c.description')},
+                                               {_TOK.format('c.requirements')}))) > 0
+             OR r.keyword = c.company)
+        AND (COALESCE(r.location, '') = '' OR c.location = r.location)
+        AND (COALESCE(r.job_type, '') = '' OR c.job_type = r.job_type)
+        AND (COALESCE(r.career_type, '') = '' OR c.career_type = r.career_type))
+SELECT id AS job_id, COUNT(*) AS appearances, COUNT(DISTINCT user_id) AS users, MIN(rn) AS best_rank
+FROM m WHERE rn > (CAST(page AS BIGINT) - 1) * size AND rn <= CAST(page AS BIGINT) * size GROUP BY id
+"""

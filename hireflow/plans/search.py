@@ -89,6 +89,12 @@ def keyword_search(spark: SparkSession, root: str) -> DataFrame:
                                  catalog_terms(spark, root))
 
 
+def search_exposure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the log of listing requests: how often, to whom and how high each posting was shown."""
+    return search.search_exposure(table(spark, root, "listing_requests"), table(spark, root, "job_catalog"),
+                                  catalog_terms(spark, root))
+
+
 def bm25_search(spark: SparkSession, root: str) -> DataFrame:
     return search.bm25_search(table(spark, root, "search_requests"), catalog_terms(spark, root), term_statistics(spark, root))
 

@@ -72,9 +72,11 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
 
 
 def test_a_page_beyond_all_matches_leaves_other_requests_alone(spark):
-    matches = spark.createDataFrame([(r, f"j{i:02}") for r in (1, 2, 3) for i in range(30)], "request_id long, job_id string")
-    requests = spark.createDataFrame([(1, 2, 20), (2, 30_000_000, 100), (3, 1, 5), (4, 1, 5)], "request_id long, page int, size int")
-    found = search.page_rows(matches, requests, [F.col("job_id")])
+    matches = (spark.createDataFrame([(str(r), f"j{i:02}") for r in (1, 2, 3) for i in range(30)], "search string, job_id string")
+                    .withColumn("created_at", F.lit(dt.datetime(2026, 8, 1)).cast("timestamp_ntz")))
+    requests = (spark.createDataFrame([(1, 2, 20), (2, 30_000_000, 100), (3, 1, 5), (4, 1, 5)], "request_id long, page int, size int")
+                     .withColumn("search", F.col("request_id").cast("string")))
+    found = search.page_rows(matches, requests)
     rows = sorted((r.request_id, r["rank"], r.job_id, r.total) for r in found.collect())
     assert rows == [(1, n, f"j{n - 1:02}", 30) for n in range(21, 31)] + [(3, n, f"j{n - 1:02}", 30) for n in range(1, 6)]
 

@@ -22,6 +22,7 @@ from tests.conftest import assert_same_rows
 SQL_CASES = [
     (search_jobs.catalog_search, search.CATALOG_SEARCH_SQL),
     (search_jobs.keyword_search, search.KEYWORD_SEARCH_SQL),
+    (search_jobs.search_exposure_report, search.SEARCH_EXPOSURE_SQL),
     (recommend_jobs.rule_recommendations, recommend.RULE_RECOMMENDATIONS_SQL),
     (recommend_jobs.hydrate_shown_recommendations, recommend.HYDRATE_SHOWN_RECOMMENDATIONS_SQL),
     (recommend_jobs.similarity_refresh_job, recommend.SIMILARITY_REFRESH_SQL),
