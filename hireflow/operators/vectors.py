@@ -1,18 +1,17 @@
 """Exact and approximate cosine top-k between vector tables.
 
-Exact top-k is computed by blocks: both sides are split into blocks of
-bounded size by a hash of their id, every (query block, item block) pair
-meets in one task, a NumPy matrix product scores the pair, and only each
-query's top k candidates of that block leave the task.  A final
-``row_number`` over at most ``k x item_blocks`` candidates per query picks
-the global top k.  Block counts come from the row counts, so the memory of
-one task stays bounded however large the tables grow.  When the query side
-fits in one block (a checked row count) it is broadcast instead, and every
-item partition is scored where it lies without any shuffle of the items.
-
-Approximate top-k, for corpora too large for the quadratic exact search,
-groups the items into cells of similar vectors and scores each query against
-the items of its nearest cells only.
+Items are grouped into cells of similar vectors.  For exact top-k, each query
+first takes its k best items from a few near cells.  The widest angle between
+a cell's centre and its items limits how similar any of them can be to the
+query, and only cells that may hold an item as good as the k-th one found are
+searched.  Every cell is scored in blocks with a NumPy matrix product, so the
+memory of one task stays bounded however large the tables grow, and only the
+k best of a block leave it.  When the query side fits in one block (a checked
+row count) it is broadcast instead, and every item partition is scored where
+it lies without any shuffle of the items.
+
+Approximate top-k, for corpora too large even for that, scores each query
+against the items of its nearest cells only.
 """
 
 from __future__ import annotations
@@ -52,10 +51,6 @@ def usable_vectors(vectors: DataFrame, owner_type: str, model: str = DEFAULT_MOD
             .select("owner_id", "embedding"))
 
 
-def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
 def _topk_block(k: int, exclude_self: bool):
     def run(key, q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if q.empty or it.empty:
@@ -107,7 +102,7 @@ def cosine_topk(queries: DataFrame, items: DataFrame, k: int | Column, *, max_k:
     if nq <= block_rows:
         ranked = _broadcast_topk(q, it, kmax, exclude_self)
     else:
-        ranked = _blocked_topk(q, it, nq, ni, kmax, exclude_self, block_rows)
+        ranked = _bounded_topk(q.select("qid", "vec"), it, ni, kmax, exclude_self, block_rows)
     if per_query_k:
         ranked = ranked.join(q.select("qid", "_k"), "qid").filter(F.col("rank") <= F.col("_k")).drop("_k")
     return ranked
@@ -142,18 +137,55 @@ def _broadcast_topk(q: DataFrame, it: DataFrame, kmax: int, exclude_self: bool)
     return _rank(cand, kmax)
 
 
-def _blocked_topk(q: DataFrame, it: DataFrame, nq: int, ni: int, kmax: int, exclude_self: bool,
-                  block_rows: int) -> DataFrame:
-    """Both sides split into hash blocks; every (query block, item block) pair meets in one task."""
-    bq, bi = _blocks(nq, block_rows), _blocks(ni, block_rows)
-    qb = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))
-          .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1)))))
-    ib = (it.withColumn("ib", F.pmod(F.xxhash64("iid"), F.lit(bi)))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    cand = (qb.select("qb", "ib", "qid", "vec").groupBy("qb", "ib")
-            .cogroup(ib.select("qb", "ib", "iid", "vec").groupBy("qb", "ib"))
-            .applyInPandas(_topk_block(kmax, exclude_self), _CAND_SCHEMA))
-    return _rank(cand, kmax)
+#: Cells that a query searches first, to learn how good its k-th best item is at least.
+FIRST_CELLS = 4
+# Angles near zero lose half of their digits, so cells within this much of the limit are searched too.
+_ANGLE_SLACK = 1e-6
+
+
+def _bounded_topk(q: DataFrame, it: DataFrame, ni: int, kmax: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    centres = _cell_centres(it, ni, cell_plan(ni)[0])
+    it = materialize(_nearest_cells(it, "iid", centres, 1))
+    first = materialize(_nearest_cells(q, "qid", centres, FIRST_CELLS))
+    found = search_cells(first, it, kmax, exclude_self=exclude_self, block_rows=block_rows)
+    least = found.where(F.col("rank") == kmax).select("qid", F.col("score").alias("least"))
+    reach = materialize(cells_in_reach(q.join(least, "qid", "left"), it, centres))
+    return search_cells(reach, it, kmax, exclude_self=exclude_self, block_rows=block_rows)
+
+
+def _angles(vectors: pd.Series, centres: np.ndarray) -> np.ndarray:
+    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    return np.arccos(np.clip(rows @ centres.T / np.linalg.norm(rows, axis=1, keepdims=True), -1, 1))
+
+
+def cells_in_reach(q: DataFrame, it: DataFrame, centres: np.ndarray) -> DataFrame:
+    """One row (qid, vec, cell) for each cell that may hold an item with a cosine of ``least`` or more.
+
+    ``q`` has (qid, vec, least), where NULL asks for every cell with items;
+    ``it`` has (iid, vec, cell).  An item lies at most the cell's widest angle
+    from its centre, so its angle to the query is at least the difference.
+    """
+    @F.pandas_udf("double")
+    def from_centre(vectors: pd.Series, cell: pd.Series) -> pd.Series:
+        own = centres[cell.to_numpy()]
+        rows = np.stack(vectors.to_numpy()).astype(np.float64)
+        return pd.Series(np.arccos(np.clip((rows * own).sum(axis=1) / np.linalg.norm(rows, axis=1), -1, 1)))
+
+    widest = np.full(len(centres), -np.inf)  # empty cells are never in reach
+    for cell, angle in it.groupBy("cell").agg(F.max(from_centre("vec", "cell"))).collect():  # one row per cell
+        widest[cell] = angle
+
+    @F.pandas_udf("array<int>")
+    def in_reach(vectors: pd.Series, least: pd.Series) -> pd.Series:
+        furthest = np.arccos(np.clip(least.fillna(-1).to_numpy(dtype=np.float64), -1, 1))
+        cells = []
+        for start in range(0, len(vectors), 1000):  # bounds the table of angles
+            part = slice(start, start + 1000)
+            near = _angles(vectors.iloc[part], centres) - widest <= furthest[part, None] + _ANGLE_SLACK
+            cells += [np.flatnonzero(row).astype(np.int32) for row in near]
+        return pd.Series(cells)
+
+    return q.select("qid", "vec", F.explode(in_reach("vec", "least")).alias("cell"))
 
 
 # ------------------------------------------------------------------ approximate

@@ -141,6 +141,27 @@ def test_related_approx_recall(spark, sf001):
     assert len(pairs & got) / len(pairs) >= 0.9
 
 
+def test_exact_search_skips_cells_out_of_reach(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.standard_normal((12, 16))
+    vecs = [(f"v{i:03}", (middles[i % 12] + 0.05 * rng.standard_normal(16)).tolist()) for i in range(360)]
+    vecs += [(f"w{i}", vecs[i][1]) for i in range(12)]  # repeated vectors tie
+    items = spark.createDataFrame(vecs, "iid string, vec array<double>")
+    queries = items.withColumnRenamed("iid", "qid")
+    frame = pd.DataFrame(vecs, columns=["iid", "vec"])
+    expected = cosine_topk_bruteforce(frame.rename(columns={"iid": "qid"}), frame, 4, exclude_self=True)
+    got = vectors.cosine_topk(queries, items, 4, exclude_self=True, block_rows=50).toPandas()
+    best = lambda rows: sorted(zip(rows.qid, rows["rank"], rows.iid))
+    assert best(got) == best(expected)
+
+    centres = vectors._cell_centres(items, len(vecs), 12)
+    cells = vectors._nearest_cells(items, "iid", centres, 1)
+    fourth = spark.createDataFrame(expected[expected["rank"] == 4][["qid", "score"]]).withColumnRenamed("score", "least")
+    used = cells.select("cell").distinct().count()
+    assert vectors.cells_in_reach(queries.join(fourth, "qid"), cells, centres).count() < len(vecs) * used / 2
+    assert vectors.cells_in_reach(queries.withColumn("least", F.lit(None).cast("double")), cells, centres).count() == len(vecs) * used
+
+
 def test_large_request_side_is_split_into_blocks(spark):
     small = spark.range(40).select(F.col("id").cast("string").alias("word"))
     big = spark.range(200).select(F.col("id").cast("string").alias("text"))
