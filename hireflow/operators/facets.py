@@ -3,38 +3,34 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FACETS = ["sido", "career", "skill"]
 
 
+def _or_any(values: Column) -> Column:
+    """The distinct values and NULL, which stands for no condition."""
+    anything = F.array(F.lit(None).cast("string"))
+    return F.explode(F.array_distinct(F.concat(anything, F.coalesce(values, anything))))
+
+
 def facet_filter(requests: DataFrame, postings: DataFrame) -> DataFrame:
     """Postings that match every given facet of a request, with the request's total.
 
     ``requests`` has ``request_id`` and the facets; a NULL facet is no
-    condition.  Requests are split by which facets they give, so each group
-    is an equi-join on those, and totals come from counts per facet value
-    instead of from the matches.
+    condition.  Each posting is put under every combination of its facets, any
+    of them left open, so all requests find theirs with one equi-join.
     """
-    rows = postings.select("source_file", "line_no", F.col("work_condition.location.sido").alias("sido"),
-                           F.col("position.career.type").alias("career"), F.array_distinct("skills").alias("skills"))
-    found = []
-    for given in product((True, False), repeat=len(FACETS)):
-        keys = [facet for facet, used in zip(FACETS, given, strict=True) if used]
-        asked = requests.where(reduce(lambda a, b: a & b, [
-            F.col(facet).isNotNull() if used else F.col(facet).isNull() for facet, used in zip(FACETS, given, strict=True)]))
-        side = rows.withColumn("skill", F.explode("skills")) if "skill" in keys else rows
-        totals = side.groupBy(keys).agg(F.count(F.lit(1)).alias("total"))
-        asked = asked.select("request_id", *keys)
-        if keys:
-            matched = asked.join(totals, keys).join(side, keys)
-        else:  # every posting is a result of every such request
-            matched = asked.crossJoin(totals).crossJoin(side)
-        found.append(matched.select("request_id", "source_file", "line_no", "total"))
-    return reduce(DataFrame.unionByName, found)
+    rows = (postings.select("source_file", "line_no", "skills", F.array("position.career.type").alias("careers"),
+                            _or_any(F.array("work_condition.location.sido")).alias("sido"))
+                    .select("source_file", "line_no", "skills", "sido", _or_any(F.col("careers")).alias("career"))
+                    .select("source_file", "line_no", "sido", "career", _or_any(F.col("skills")).alias("skill")))
+    asked = requests.select("request_id", *[F.col(facet).alias(f"asked_{facet}") for facet in FACETS])
+    same = reduce(Column.__and__, [F.col(facet).eqNullSafe(F.col(f"asked_{facet}")) for facet in FACETS])
+    found = rows.join(asked, same).select("request_id", "source_file", "line_no")
+    return found.join(found.groupBy("request_id").agg(F.count(F.lit(1)).alias("total")), "request_id")
 
 
 FACET_FILTER_SQL = """
