@@ -220,8 +220,11 @@ def _nearest_cells(rows: DataFrame, id_col: str, centres: np.ndarray, count: int
     """One row (id, vec, cell) for each of the ``count`` nearest cells of a vector."""
     @F.pandas_udf("array<int>")
     def nearest(vectors: pd.Series) -> pd.Series:
-        near = np.stack(vectors.to_numpy()).astype(np.float64) @ centres.T
-        return pd.Series(list(np.argpartition(-near, min(count, len(centres)) - 1, axis=1)[:, :count].astype(np.int32)))
+        cells = []
+        for start in range(0, len(vectors), 1000):  # bounds the table of products
+            near = np.stack(vectors.iloc[start:start + 1000].to_numpy()).astype(np.float64) @ centres.T
+            cells += list(np.argpartition(-near, min(count, len(centres)) - 1, axis=1)[:, :count].astype(np.int32))
+        return pd.Series(cells)
 
     return rows.select(id_col, "vec", F.explode(nearest("vec")).alias("cell"))
 
