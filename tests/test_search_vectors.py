@@ -274,3 +274,15 @@ def test_catalog_pattern_wildcards(spark):
     assert by[1] == ["b", "a"]          # '%' and '_' are wildcards: '10% 할인' matches too
     assert by[2] == ["c"]               # a backslash is literal
     assert by[3] == ["c", "b", "a"] and out[-1]["total"] == 3
+
+
+def test_relevance_search_moves_only_the_best_postings(spark, monkeypatch):
+    monkeypatch.setattr(search, "SCORED_POSTINGS", 100)  # several blocks
+    docs = spark.range(400).selectExpr("lpad(id, 3, '0') AS id", "concat('java ', repeat('x ', int(id % 7))) AS title", "NULL AS company",
+                                       "'java' AS description", "NULL AS requirements", "'java' AS search_text")
+    requests = spark.range(300).selectExpr("id AS request_id", "concat('java w', id) AS keyword")
+    found = search.bm25(requests, docs, F.lit(2), 2).collect()
+    assert {(r.request_id, r["rank"], r.job_id) for r in found} == {(i, n + 1, d) for i in range(300) for n, d in enumerate(["000", "007"])}
+    scored = search.meeting_blocks(requests, "request_id", 2, docs, "id", 3).applyInPandas(
+        lambda q, d: pd.DataFrame({"pairs": [len(q) * len(d)]}), "pairs long").agg(F.sum("pairs")).first()[0]
+    assert scored == 300 * 400
