@@ -286,3 +286,12 @@ def test_relevance_search_moves_only_the_best_postings(spark, monkeypatch):
     scored = search.meeting_blocks(requests, "request_id", 2, docs, "id", 3).applyInPandas(
         lambda q, d: pd.DataFrame({"pairs": [len(q) * len(d)]}), "pairs long").agg(F.sum("pairs")).first()[0]
     assert scored == 300 * 400
+
+
+def test_exact_search_sends_each_query_to_few_cells(spark, monkeypatch):
+    sent, search_cells = [], vectors.search_cells
+    monkeypatch.setattr(vectors, "search_cells", lambda q, *a, **kw: sent.append(q.count()) or search_cells(q, *a, **kw))
+    _, idf = _vec_frames(spark, 1, 640, dim=16, seed=9)
+    items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
+    vectors.cosine_topk(items.withColumnRenamed("iid", "qid"), items, 3, exclude_self=True, block_rows=10)
+    assert sum(sent) <= 4 * len(idf)  # vectors without clusters, so that no cell can be skipped
