@@ -69,3 +69,17 @@ def test_pages_equal_slices_of_the_sorted_matches(spark, with_until):
         seen.sort(key=lambda m: (m[2] is None, -(m[2] - start).total_seconds() if m[2] else 0, m[1]))
         expected += [(n, m[1], rank, len(seen)) for rank, m in enumerate(seen, 1) if (page - 1) * size < rank <= page * size]
     assert sorted((r.request_id, r.job_id, r["rank"], r.total) for r in found.collect()) == sorted(expected)
+
+
+def test_keyword_matches_are_counted_where_they_arise(spark):
+    catalog = spark.sql("""SELECT CAST(id AS string) AS id, timestamp_ntz'2026-08-01 10:00:00' + make_dt_interval(0, 0, int(id)) AS created_at, 'Neo' AS company, 'Seoul' AS location,
+                                  'IT' AS job_type, NULL AS career_type FROM range(6)""")
+    index = spark.sql("SELECT CAST(id AS string) AS doc_id, 'title' AS field, explode(array('java', 'spark')) AS term FROM range(4)")
+    searches = spark.createDataFrame([("tokens", "Java Spark", None), ("company", "Neo", None), ("all", None, None), ("place", None, "Seoul"),
+                                      ("elsewhere", "java", "Busan")], "search string, keyword string, location string")
+    searches = searches.selectExpr("*", "CAST(NULL AS string) AS job_type", "CAST(NULL AS string) AS career_type")
+    matches = search._keyword_matches(searches, catalog, index)
+    counts = matches.groupBy("search", "_hour").count()
+    assert {r["search"]: r["count"] for r in counts.collect()} == {"tokens": 4, "company": 6, "all": 6, "place": 6}
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(matches.groupBy("search", "_hour").count()) == shuffles(search._keyword_matches(searches, catalog, index))
