@@ -66,9 +66,19 @@ def rag_messages(spark: SparkSession, root: str,
     return msgs.select("request_id", "messages")
 
 
+#: Pages handed to a Python worker at once, in bytes, unless one page alone is longer.
+PAGE_BATCH_BYTES = 8 << 20
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    """The fetched pages; the session's Python batches are limited by size, so that workers stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PAGE_BATCH_BYTES))
+    return table(spark, root, "pages")
+
+
 def page_visible_text(spark: SparkSession, root: str) -> DataFrame:
-    return pages.page_visible_text(table(spark, root, "pages"))
+    return pages.page_visible_text(_pages(spark, root))
 
 
 def page_job_links(spark: SparkSession, root: str) -> DataFrame:
-    return pages.page_job_links(table(spark, root, "pages"))
+    return pages.page_job_links(_pages(spark, root))

@@ -154,3 +154,12 @@ def test_job_links(spark):
     out = [(r["pos"], r["link"]) for r in pages.page_job_links(df).orderBy("pos").collect()]
     assert out == [(1, "https://www.ex.com/jobs/1"), (2, "https://www.ex.com/Position/2?x=1&y=2")]
     assert F is not None
+
+
+def test_page_batches_are_limited_by_size(spark, sf0001):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(limit, str(64 << 20))
+    for job in (document_jobs.page_visible_text, document_jobs.page_job_links):
+        job(spark, sf0001)
+        assert int(spark.conf.get(limit)) <= 8 << 20
+        spark.conf.unset(limit)
