@@ -318,3 +318,13 @@ def test_exact_search_sends_each_query_to_few_cells(spark, monkeypatch):
     items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
     vectors.cosine_topk(items.withColumnRenamed("iid", "qid"), items, 3, exclude_self=True, block_rows=10)
     assert sum(sent) <= 4 * len(idf)  # vectors without clusters, so that no cell can be skipped
+
+
+def test_vectors_are_moved_once_to_their_cells(spark):
+    _, idf = _vec_frames(spark, 1, 60)
+    items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
+    cells = vectors._nearest_cells(items, "iid", np.eye(8), 3)
+    assert cells.count() == 3 * len(idf)
+    found = vectors.search_cells(cells.withColumnRenamed("iid", "qid"), cells, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2  # the cells' sizes come to the vectors
