@@ -325,6 +325,7 @@ def test_vectors_are_moved_once_to_their_cells(spark):
     items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
     cells = vectors._nearest_cells(items, "iid", np.eye(8), 3)
     assert cells.count() == 3 * len(idf)
-    found = vectors.search_cells(cells.withColumnRenamed("iid", "qid"), cells, 2)
+    queries = vectors._nearest_cells(items.selectExpr("iid AS qid", "vec AS vec"), "qid", np.eye(8), 1)
+    found = vectors.search_cells(queries, cells, 2)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2  # the cells' sizes come to the vectors
