@@ -12,36 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Size of each level's bit filter; it is broadcast and takes a fixed 8 MB.
-FILTER_BITS = 1 << 26
+from hireflow.operators.joins import key_filter, with_hit
+
 #: Characters hashed on the second level.
 PREFIX_CHARS = 256
 
 
-def key_filter(keys: DataFrame) -> DataFrame:
-    """Bit filter over the keys (column ``key``), of a fixed size."""
-    slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)).alias("slot")
-    return (keys.select(slot)
-                .groupBy(F.bitmap_bucket_number("slot").alias("__page"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits")))
-
-
 def _repeated_keys(keys: DataFrame) -> DataFrame:
     """Bit filter over the keys that occur at least twice."""
     return key_filter(keys.groupBy("key").count().where("count > 1"))
 
 
-def with_hit(rows: DataFrame, key: Column, bits: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: whether ``key`` may be among the keys of the filter."""
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("__page", F.bitmap_bucket_number(slot))
-                .join(F.broadcast(bits), "__page", "left")
-                .withColumn(name, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)))
-                .drop("__page", "__bits"))
-
-
 def with_content_key(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``content_key``, equal for two rows exactly when their texts are equal.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hireflow.llm import (alignment, exact_copies, fingerprints, html_text, manifest, mixing, packing, quality, secret_scan, simhash,
                           token_store, toxicity, url_rules)
 from hireflow.llm.ordering import map_with_next
+from hireflow.operators.joins import key_filter, with_hit
 from hireflow.session import ensure_checkpoint_dir
 from hireflow.sources.tables import table_path
 
@@ -41,7 +42,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents")
     good = _read(spark, root, "labels").where("quality = 1").select("doc_id")
     # the filter keeps most other texts out of the shuffle; the hint gives small and large tables the same plan
-    likely = exact_copies.with_hit(docs.select("doc_id", "text"), F.col("doc_id"), exact_copies.key_filter(good.select(F.col("doc_id").alias("key"))), "good")
+    likely = with_hit(docs.select("doc_id", "text"), F.col("doc_id"), key_filter(good.select(F.col("doc_id").alias("key"))), "good")
     trusted = likely.where("good").join(good.hint("merge"), "doc_id", "left_semi")
     ratios = quality.log_ratios(quality.ngram_totals(trusted), quality.ngram_totals(docs))
     return quality.judge_quality(docs.select("doc_id", "text"), ratios).drop("text")

@@ -83,3 +83,12 @@ def test_keyword_matches_are_counted_where_they_arise(spark):
     assert {r["search"]: r["count"] for r in counts.collect()} == {"tokens": 4, "company": 6, "all": 6, "place": 6}
     shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert shuffles(matches.groupBy("search", "_hour").count()) == shuffles(search._keyword_matches(searches, catalog, index))
+
+
+def test_only_rows_that_may_have_a_partner_are_moved(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") > 0, F.col("id")).alias("n"))
+    keys = spark.createDataFrame([(5,), (77,), (20_000,), (None,)], "key long")
+    likely = {r.n for r in joins.likely_rows(rows, F.col("n"), keys).collect()}
+    assert {5, 77} <= likely and len(likely) < 20
+    left = [r.n for r in joins.without_keys(rows, "n", keys).collect()]
+    assert len(left) == 9_998 and set(left) == {None, *range(1, 10_000)} - {5, 77}
