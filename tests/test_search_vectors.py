@@ -320,6 +320,24 @@ def test_exact_search_sends_each_query_to_few_cells(spark, monkeypatch):
     assert sum(sent) <= 4 * len(idf)  # vectors without clusters, so that no cell can be skipped
 
 
+def test_approximate_search_sends_each_query_once_to_a_region(spark, monkeypatch):
+    sent, search_cells = [], vectors.search_cells
+    monkeypatch.setattr(vectors, "search_cells", lambda q, *a, **kw: sent.append(q.count()) or search_cells(q, *a, **kw))
+    monkeypatch.setattr(vectors, "MIN_REGIONS", 3)
+    monkeypatch.setattr(vectors, "cell_plan", lambda items: (12, 12))  # every cell, so that the result is exact
+    _, idf = _vec_frames(spark, 1, 300, dim=16, seed=4)
+    items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
+    found = vectors.cosine_topk_approx(items.withColumnRenamed("iid", "qid"), items, 3, exclude_self=True).toPandas()
+    exact = cosine_topk_bruteforce(idf.rename(columns={"iid": "qid"}), idf, 3, exclude_self=True)
+    assert found.sort_values(["qid", "rank"])["iid"].tolist() == exact.sort_values(["qid", "rank"])["iid"].tolist()
+    assert sum(sent) <= 3 * len(idf)
+
+
+def test_many_cells_are_searched_in_a_large_table():
+    cells, searched = vectors.cell_plan(300_000)
+    assert searched >= 0.08 * cells  # a share of 0.06 found less than 90 % of the best items
+
+
 def test_vectors_are_moved_once_to_their_cells(spark):
     _, idf = _vec_frames(spark, 1, 60)
     items = spark.createDataFrame(idf, "iid STRING, vec ARRAY<DOUBLE>")
