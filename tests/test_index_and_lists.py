@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hireflow.operators import clicks, postings, search
 from hireflow.plans import behaviour, catalog, nightly, recommend
+from hireflow.plans.base import out_path
 from hireflow.sources import jsonl
 from hireflow.sources.schemas import JOB_CATALOG
+from hireflow.sources.sinks import read_versioned
 from hireflow.sources.tables import EmptyInputError, read_table
 from tests.conftest import assert_same_rows
 
@@ -99,3 +102,12 @@ def test_nightly_run_reports_failures_and_goes_on(spark, tmp_path, sf0001, monke
     empty = _folder(spark, tmp_path, sf0001, raw_postings=read_table(spark, sf0001, "raw_postings").limit(0))
     with pytest.raises(EmptyInputError):
         nightly.nightly_analysis_run(spark, empty)
+
+
+def test_returned_lists_are_the_stored_ones(spark, monkeypatch, sf0001):
+    lists_of = recommend.recommend.ai_recommendations
+    drawn = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()  # differs whenever the lists are computed again
+    monkeypatch.setattr(recommend.recommend, "ai_recommendations", lambda *tables: lists_of(*tables).withColumn("reason", drawn()))
+    returned = {row.reason for row in recommend.ai_recommendation_refresh(spark, sf0001).collect()}
+    stored = {row.reason for row in read_versioned(spark, out_path(spark, "tables", "ai_recommendations")).collect()}
+    assert returned and returned <= stored
